@@ -1,0 +1,52 @@
+"""Frequent items with bounded count error (Misra-Gries summaries).
+
+Each task summarises its partition with at most ``capacity`` counters: when a new
+item arrives and all counters are taken, every counter is decreased by the smallest
+amount that frees one.  A summary undercounts any item by at most n_i/(capacity+1)
+for a partition of n_i items, so the summed summaries undercount by at most
+N/(capacity+1) overall, while only ``capacity`` rows per task are shuffled, however
+many distinct items there are.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Counters per task; the count error is at most 1/(capacity+1) of all items.
+DEFAULT_CAPACITY = 2000
+
+
+def _reduce(counts: dict, capacity: int) -> dict:
+    """Shrink a counter table to at most ``capacity`` entries, Misra-Gries style."""
+    if len(counts) <= capacity:
+        return counts
+    ordered = sorted(counts.values(), reverse=True)
+    cut = ordered[capacity]
+    return {k: v - cut for k, v in counts.items() if v - cut > 0}
+
+
+def _summarise(item: str, capacity: int):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: dict = {}
+        for batch in batches:
+            for key, n in batch[item].value_counts(dropna=False).items():
+                counts[key] = counts.get(key, 0) + int(n)
+            counts = _reduce(counts, capacity)
+        yield pd.DataFrame({item: list(counts.keys()), "estimate": list(counts.values())})
+
+    return run
+
+
+def frequent_items(df: DataFrame, item: str, capacity: int = DEFAULT_CAPACITY) -> DataFrame:
+    """Lower-bound count estimates of the frequent values of string column ``item``.
+
+    Every value with more than N/(capacity+1) occurrences is present, and each
+    estimate is at most N/(capacity+1) below the true count.
+    """
+    schema = f"`{item}` string, estimate bigint"
+    partial = df.select(item).mapInPandas(_summarise(item, capacity), schema)
+    return partial.groupBy(item).agg(F.sum("estimate").cast("bigint").alias("estimate"))
