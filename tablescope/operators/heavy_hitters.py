@@ -10,9 +10,6 @@ many distinct items there are.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +17,29 @@ from pyspark.sql import functions as F
 DEFAULT_CAPACITY = 2000
 
 
-def _reduce(counts: dict, capacity: int) -> dict:
-    """Shrink a counter table to at most ``capacity`` entries, Misra-Gries style."""
-    if len(counts) <= capacity:
-        return counts
-    ordered = sorted(counts.values(), reverse=True)
-    cut = ordered[capacity]
-    return {k: v - cut for k, v in counts.items() if v - cut > 0}
+def _summarise(item: str, capacity: int):
+    """Per-partition summariser for ``mapInPandas``.
+
+    Everything it uses is defined inside it, so it is shipped to tasks by value and
+    needs nothing from this package on the executors.
+    """
+
+    def run(batches):
+        import pandas as pd
 
+        def shrink(counts):
+            if len(counts) <= capacity:
+                return counts
+            cut = sorted(counts.values(), reverse=True)[capacity]
+            return {k: v - cut for k, v in counts.items() if v - cut > 0}
 
-def _summarise(item: str, capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: dict = {}
+        counts = {}
         for batch in batches:
             for key, n in batch[item].value_counts(dropna=False).items():
                 counts[key] = counts.get(key, 0) + int(n)
-            counts = _reduce(counts, capacity)
-        yield pd.DataFrame({item: list(counts.keys()), "estimate": list(counts.values())})
+            counts = shrink(counts)
+        yield pd.DataFrame({item: pd.Series(list(counts.keys()), dtype=object),
+                            "estimate": pd.Series(list(counts.values()), dtype="int64")})
 
     return run
 

@@ -21,6 +21,7 @@ from tablescope.operators import profile
 from tablescope.plans.trials import _blank_required, normalize_dates
 from tablescope.sources import registry
 from tablescope.sources.tables import export_files, registry_lines, trial_exports
+from tablescope.storage import work_root
 
 # Views the run registers, with the SQL that defines each.
 QUESTION_VIEWS = {
@@ -69,7 +70,10 @@ def _rows(step: str, df: DataFrame, item: str, value) -> DataFrame:
 
 def trial_analysis_run(spark: SparkSession, base: str) -> DataFrame:
     """Run the whole analysis and return every reported figure as ``(step, item, value)``."""
-    raw = load_all_records(spark, base)
+    work_root(spark)
+    # Every step below reads the loaded table; it is checkpointed once to the shared
+    # checkpoint folder instead of being parsed again for each figure.
+    raw = load_all_records(spark, base).checkpoint()
     shape = profile.shape(raw)
     parts = [
         _rows("profile", shape, "rows", F.col("row_count")),

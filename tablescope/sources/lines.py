@@ -70,36 +70,27 @@ def infer_types(records: DataFrame, columns) -> DataFrame:
     Integers must be plain digit strings (optional sign); doubles any decimal number;
     timestamps what Spark casts to a timestamp (this includes ``yyyy-MM`` and
     ``yyyy-MM-dd``); booleans ``true``/``false``.  A column without values, or with a
-    value fitting none of these, is ``string``.  One aggregation for all columns.
+    value fitting none of these, is ``string``.  The columns are unpivoted into
+    ``(column_name, value)`` pairs and aggregated per column in one pass.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(c)
-        integral = v.rlike("^[+-]?[0-9]+$")
-        tests = {
-            "int": integral & v.try_cast("int").isNotNull(),
-            "bigint": integral & v.try_cast("bigint").isNotNull(),
-            "double": v.rlike("^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"),
-            "timestamp": v.try_cast("timestamp").isNotNull() & v.rlike("^[0-9]{4}"),
-            "boolean": F.lower(v).isin("true", "false"),
-        }
-        aggs.append(F.count(v).alias(f"n_{i}"))
-        aggs += [F.count_if(v.isNotNull() & ~t).alias(f"x_{i}_{k}") for k, t in tests.items()]
-    row = records.agg(*aggs)
-    structs = []
-    for i, c in enumerate(columns):
-        chosen = F.lit("string")
-        for k in reversed(INFERRED_TYPES):
-            chosen = F.when((F.col(f"n_{i}") > 0) & (F.col(f"x_{i}_{k}") == 0), F.lit(k)).otherwise(chosen)
-        structs.append(
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(i + 1).alias("position"),
-                F.col(f"n_{i}").alias("values"),
-                chosen.alias("inferred_type"),
-            )
-        )
-    return row.select(F.inline(F.array(*structs)))
+    pairs = [F.struct(F.lit(i + 1).alias("position"), F.lit(c).alias("column_name"), F.col(c).alias("v")) for i, c in enumerate(columns)]
+    stacked = records.select(F.inline(F.array(*pairs)))
+    v = F.col("v")
+    integral = v.rlike("^[+-]?[0-9]+$")
+    tests = {
+        "int": integral & v.try_cast("int").isNotNull(),
+        "bigint": integral & v.try_cast("bigint").isNotNull(),
+        "double": v.rlike("^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"),
+        "timestamp": v.try_cast("timestamp").isNotNull() & v.rlike("^[0-9]{4}"),
+        "boolean": F.lower(v).isin("true", "false"),
+    }
+    counts = stacked.groupBy("position", "column_name").agg(
+        F.count(v).alias("values"), *[F.count_if(v.isNotNull() & ~t).alias(f"x_{k}") for k, t in tests.items()]
+    )
+    chosen = F.lit("string")
+    for k in reversed(INFERRED_TYPES):
+        chosen = F.when((F.col("values") > 0) & (F.col(f"x_{k}") == 0), F.lit(k)).otherwise(chosen)
+    return counts.select("column_name", F.col("position").cast("int").alias("position"), "values", chosen.alias("inferred_type"))
 
 
 def infer_export_types(spark: SparkSession, base: str) -> DataFrame:

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.operators import ordered
+from tablescope.storage import work_root
 from tablescope.sources.tables import EXPORT_FIELDS, EXPORT_HEADER, export_files, registry_lines
 
 # One CSV field with the comma before it: a quoted field (doubled quotes inside) or a bare one.
@@ -56,11 +57,14 @@ def records(lines: DataFrame) -> DataFrame:
     ``record_index`` counts records from 0 in file order; ``closed`` is false for a
     record that is still inside quotes when its file ends.
     """
+    work_root(lines.sparkSession)
     d = _clean_lines(lines)
     d = ordered.running_sum(d, ["export_id"], "line_no", "quotes", "quotes_before", inclusive=False)
     in_start = (F.col("quotes_before") % 2) == 1
     in_end = ((F.col("quotes_before") + F.col("quotes")) % 2) == 1
-    d = d.select("export_id", "line_no", "text", in_start.alias("in_start"), in_end.alias("in_end"))
+    # Checkpointed: both record shapes below read these lines, and the checkpoint in the
+    # shared folder also means a lost executor never re-runs the parity pass.
+    d = d.select("export_id", "line_no", "text", in_start.alias("in_start"), in_end.alias("in_end")).checkpoint()
     starts = ~F.col("in_start") & (F.col("text") != F.lit(""))
     single = d.where(starts & ~F.col("in_end")).select(
         "export_id", F.col("line_no").alias("start_line"), "text", F.lit(True).alias("closed")
@@ -80,26 +84,33 @@ def records(lines: DataFrame) -> DataFrame:
         F.array_join(F.transform("parts", lambda p: p["text"]), "\n").alias("text"),
         (~F.col("open_at_end")).alias("closed"),
     )
-    recs = single.unionByName(multi).withColumn("one", F.lit(1))
+    recs = single.unionByName(multi).withColumn("one", F.lit(1)).checkpoint()
     recs = ordered.running_sum(recs, ["export_id"], "start_line", "one", "record_index", inclusive=False)
     return recs.drop("one")
 
 
-def _field(tokens: Column, i: int) -> Column:
-    raw = F.substring(F.get(tokens, i), 2, 1 << 30)
+def _unquote(token: Column) -> Column:
+    """Value of one token: leading comma dropped, outer quotes removed, doubled quotes undone, '' as NULL."""
+    raw = F.substring(token, 2, 1 << 30)
     unquoted = F.replace(F.regexp_replace(raw, '^"|"$', ""), F.lit('""'), F.lit('"'))
     value = F.when(raw.startswith('"'), unquoted).otherwise(raw)
     return F.when(value != F.lit(""), value)
 
 
 def parse_fields(recs: DataFrame) -> DataFrame:
-    """Add ``tokens`` (each field with its leading comma), ``n_fields`` and ``well_formed``."""
+    """Add ``fields`` (values, NULL for empty), ``n_fields`` and ``well_formed`` to records.
+
+    The record is tokenised once and the token array unquoted once; later steps
+    only index into ``fields``.
+    """
     padded = F.concat(F.lit(","), F.col("text"))
     tokens = F.regexp_extract_all(padded, F.lit(FIELD_TOKEN), 0)
     covered = F.regexp_replace(padded, FIELD_TOKEN, "") == F.lit("")
-    with_tokens = recs.withColumn("tokens", tokens).withColumn("well_formed", covered)
-    n = F.size("tokens")
-    return with_tokens.withColumn("n_fields", n)
+    with_tokens = recs.select("*", tokens.alias("tokens"), covered.alias("well_formed"))
+    return with_tokens.select(
+        *[c for c in recs.columns], "well_formed", F.size("tokens").alias("n_fields"),
+        F.transform("tokens", _unquote).alias("fields"),
+    )
 
 
 def load(lines: DataFrame, files: DataFrame) -> RegistryLoad:
@@ -110,8 +121,7 @@ def load(lines: DataFrame, files: DataFrame) -> RegistryLoad:
         & F.col("closed")
         & (F.col("n_fields") == F.lit(len(EXPORT_HEADER)))
         & (
-            F.array(*[_field(F.col("tokens"), i) for i in range(len(EXPORT_HEADER))])
-            == F.array(*[F.lit(h) for h in EXPORT_HEADER])
+            F.col("fields") == F.array(*[F.lit(h) for h in EXPORT_HEADER])
         )
     )
     headers = recs.where(F.col("record_index") == 0).select("export_id", header_ok.alias("header_ok"))
@@ -127,7 +137,7 @@ def load(lines: DataFrame, files: DataFrame) -> RegistryLoad:
     accepted = data.where(good).select(
         "export_id",
         F.col("record_index").alias("record_no"),
-        *[_field(F.col("tokens"), i).alias(name) for i, name in enumerate(EXPORT_FIELDS)],
+        *[F.get("fields", i).alias(name) for i, name in enumerate(EXPORT_FIELDS)],
     )
     reason = (
         F.when(~F.col("closed"), "unclosed quote at end of file")
