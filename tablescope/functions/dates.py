@@ -36,9 +36,7 @@ def digit_runs(value: Column | str) -> Column:
     return F.regexp_extract_all(as_column(value), F.lit(DIGIT_RUN_PATTERN), 0)
 
 
-def parse_date(value: Column | str, first_day: bool = False) -> Column:
-    """Parse a mixed-format date string by the digit-run rule; NULL when it gives no date."""
-    runs = digit_runs(value)
+def _date_from_runs(runs: Column, first_day: bool) -> Column:
     p1 = F.get(runs, 0).try_cast("int")
     p2 = F.get(runs, 1).try_cast("int")
     p3 = F.get(runs, 2).try_cast("int")
@@ -54,6 +52,18 @@ def parse_date(value: Column | str, first_day: bool = False) -> Column:
     return stamp.cast("date")
 
 
+def parse_date(value: Column | str, first_day: bool = False) -> Column:
+    """Parse a mixed-format date string by the digit-run rule; NULL when it gives no date.
+
+    The digit runs are extracted once per value and bound to a lambda variable (a
+    one-element ``transform``), so the regular expression is not re-evaluated in
+    every branch of the rule when the optimizer inlines the expression into filters
+    and projections.
+    """
+    runs = digit_runs(value)
+    return F.get(F.transform(F.array(runs), lambda r: _date_from_runs(r, first_day)), 0)
+
+
 def months_between_dates(end: Column | str, start: Column | str) -> Column:
     """Fractional months from ``start`` to ``end``, rounded to 8 decimals.
 

@@ -77,97 +77,106 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.orderBy(F.col("column_name"), F.col("count").desc(), F.col("value").asc_nulls_last())
 
 
+# The same number with optional outer whitespace; anchored, so ordinary text fails at its first character.
+PADDED_NUMBER_PATTERN = "^\\s*[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\s*$"
+
+
 def _string_number(col: Column) -> Column:
-    """The value as a double when, without outer whitespace, it is a decimal number."""
-    text = F.regexp_replace(col, "^\\s+|\\s+$", "")
-    return F.when(text.rlike(DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
+    """The value as a double when, without outer whitespace, it is a decimal number.
 
+    Only values that match are stripped and cast, so long free-text values cost
+    one failed match each.
+    """
+    return F.when(col.rlike(PADDED_NUMBER_PATTERN), F.regexp_replace(col, "^\\s+|\\s+$", "").try_cast("double"))
 
-def describe(df: DataFrame) -> DataFrame:
-    """Per column: non-null count, mean, sample stddev, min and max, one typed row each.
 
-    Strings contribute to mean and stddev only where they read as decimal numbers;
-    their min and max compare by code point.  Numeric min and max compare as numbers.
+_INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def _typed_values(df: DataFrame) -> DataFrame:
+    """Unpivot every column into rows of ``position, column_name`` and typed value slots.
+
+    ``sv`` holds string values, ``lv`` integral ones and ``dv`` fractional ones, so
+    minimum and maximum compare by code point or numerically as the column's type
+    says; ``num`` is the value as a number for mean and stddev (strings only where
+    they read as decimal numbers); ``key`` is the value as text, for distinct counts.
     """
-    names, counts, means, stds, mins, maxs = [], [], [], [], [], []
-    for f in df.schema.fields:
+    structs = []
+    for i, f in enumerate(df.schema.fields):
         col = as_column(f.name)
+        none_s, none_l, none_d = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
+        sv, lv, dv, num = none_s, none_l, none_d, none_d
         if isinstance(f.dataType, T.StringType):
-            num = _string_number(col)
+            sv, num = col, _string_number(col)
+        elif isinstance(f.dataType, _INTEGRAL):
+            lv, num = col.cast("bigint"), col.cast("double")
         elif isinstance(f.dataType, _NUMERIC):
-            num = col.cast("double")
+            dv, num = col.cast("double"), col.cast("double")
         else:
-            num = F.lit(None).cast("double")
-        names.append(f.name)
-        counts.append(F.count(col))
-        means.append(F.avg(num))
-        stds.append(F.stddev_samp(num))
-        mins.append(F.min(col).cast("string"))
-        maxs.append(F.max(col).cast("string"))
-    fields = {"count": counts, "mean": means, "stddev": stds, "min_value": mins, "max_value": maxs}
-    aliases = []
-    for field, cols in fields.items():
-        aliases += [c.alias(f"{field}_{i}") for i, c in enumerate(cols)]
-    row = df.agg(*aliases)
-    parts = {field: [F.col(f"{field}_{i}") for i in range(len(names))] for field in fields}
-    types = {"count": "bigint", "mean": "double", "stddev": "double", "min_value": "string", "max_value": "string"}
-    return _unpivot_row(row, names, parts, types).drop("position")
+            sv = col.cast("string")
+        structs.append(
+            F.struct(
+                F.lit(i + 1).alias("position"),
+                F.lit(f.name).alias("column_name"),
+                F.lit(f.dataType.simpleString()).alias("data_type"),
+                col.cast("string").alias("key"),
+                is_missing(col, f.dataType).alias("is_missing"),
+                sv.alias("sv"),
+                lv.alias("lv"),
+                dv.alias("dv"),
+                num.alias("num"),
+            )
+        )
+    return df.select(F.inline(F.array(*structs)))
+
+
+def _extreme(fn) -> Column:
+    return F.coalesce(fn("sv"), fn("lv").cast("string"), fn("dv").cast("string"))
+
+
+def describe(df: DataFrame) -> DataFrame:
+    """Per column: non-null count, mean, sample stddev, min and max, one typed row each.
+
+    Strings contribute to mean and stddev only where they read as decimal numbers;
+    their min and max compare by code point.  Numeric min and max compare as numbers.
+    All columns share one scan and one small shuffle (one group per column).
+    """
+    stats = _typed_values(df).groupBy("position", "column_name").agg(
+        F.count("key").alias("count"),
+        F.avg("num").alias("mean"),
+        F.stddev_samp("num").alias("stddev"),
+        _extreme(F.min).alias("min_value"),
+        _extreme(F.max).alias("max_value"),
+    )
+    return stats.orderBy("position").drop("position")
 
 
 def column_report(df: DataFrame) -> DataFrame:
     """Per column: type, rows, non-null, missing, exact distinct values, min and max.
 
-    Distinct values come from the unpivoted ``(column_name, value)`` pairs: one
-    shuffle for all columns, de-duplicated on each task before it.
+    One scan: values are unpivoted into ``(column, value)`` pairs and counted per
+    pair (repeats collapse on every task before the shuffle), then the pairs are
+    summarised per column.
     """
-    names = df.columns
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("row_count")]
-    for i, f in enumerate(fields):
-        col = as_column(f.name)
-        aggs += [
-            F.count(col).alias(f"nn_{i}"),
-            F.count_if(is_missing(col, f.dataType)).alias(f"ms_{i}"),
-            F.min(col).cast("string").alias(f"mn_{i}"),
-            F.max(col).cast("string").alias(f"mx_{i}"),
-        ]
-    row = df.agg(*aggs)
-    parts = {
-        "data_type": [F.lit(f.dataType.simpleString()) for f in fields],
-        "row_count": [F.col("row_count")] * len(names),
-        "non_null": [F.col(f"nn_{i}") for i in range(len(names))],
-        "missing": [F.col(f"ms_{i}") for i in range(len(names))],
-        "min_value": [F.col(f"mn_{i}") for i in range(len(names))],
-        "max_value": [F.col(f"mx_{i}") for i in range(len(names))],
-    }
-    types = {
-        "data_type": "string",
-        "row_count": "bigint",
-        "non_null": "bigint",
-        "missing": "bigint",
-        "min_value": "string",
-        "max_value": "string",
-    }
-    stats = _unpivot_row(row, names, parts, types)
-    distinct = (
-        _stacked_values(df, names)
-        .where(F.col("value").isNotNull())
-        .distinct()
-        .groupBy("column_name")
-        .agg(F.count(F.lit(1)).alias("distinct_values"))
+    pairs = _typed_values(df).groupBy("position", "column_name", "data_type", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("is_missing").alias("is_missing"),
+        F.max("sv").alias("sv"),
+        F.max("lv").alias("lv"),
+        F.max("dv").alias("dv"),
     )
-    out = stats.join(distinct, "column_name", "left").select(
-        "column_name",
-        F.col("position").cast("int").alias("position"),
-        "data_type",
-        "row_count",
-        "non_null",
-        "missing",
-        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        "min_value",
-        "max_value",
+    out = pairs.groupBy("position", "column_name", "data_type").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        F.sum(F.when(F.col("key").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("non_null"),
+        F.sum(F.when(F.col("is_missing"), F.col("n")).otherwise(0)).cast("bigint").alias("missing"),
+        F.count("key").cast("bigint").alias("distinct_values"),
+        _extreme(F.min).alias("min_value"),
+        _extreme(F.max).alias("max_value"),
     )
-    return out.orderBy("position")
+    return out.select(
+        "column_name", F.col("position").cast("int").alias("position"), "data_type", "row_count", "non_null",
+        "missing", "distinct_values", "min_value", "max_value",
+    ).orderBy("position")
 
 
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 20) -> DataFrame:

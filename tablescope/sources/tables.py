@@ -62,8 +62,20 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Lazy scan of one table of the folder."""
-    return spark.read.parquet(table_path(base, name))
+    """Lazy scan of one table of the folder, spread over all cores when it splits poorly.
+
+    A table stored as one file with one row group scans as a single task, which would
+    leave every later row-wise step (date parsing, term splitting) on one core.  When
+    the scan has fewer partitions than the session's default parallelism, rows are
+    dealt round-robin to that many partitions.  Large tables scan as many splits and
+    are left alone, so they pay no extra shuffle.  Column pruning and filter pushdown
+    pass through the repartition to the scan.
+    """
+    df = spark.read.parquet(table_path(base, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def trial_exports(spark: SparkSession, base: str) -> DataFrame:

@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return float(f"{v:.10g}")
     if hasattr(v, "isoformat") and not isinstance(v, str):
         try:
             if pd.isna(v):
@@ -43,7 +43,7 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
-            return round(v, 6)
+            return float(f"{v:.10g}")
     if isinstance(v, (int,)) or (hasattr(v, "is_integer") and not isinstance(v, float)):
         try:
             return int(v)
