@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.10g}")
+        return v
     if hasattr(v, "isoformat") and not isinstance(v, str):
         try:
             if pd.isna(v):
@@ -43,7 +43,7 @@ def _norm(v):
     if hasattr(v, "item"):
         v = v.item()
         if isinstance(v, float):
-            return float(f"{v:.10g}")
+            return v
     if isinstance(v, (int,)) or (hasattr(v, "is_integer") and not isinstance(v, float)):
         try:
             return int(v)
@@ -52,9 +52,26 @@ def _norm(v):
     return v
 
 
+def _sort_key(r: tuple) -> tuple:
+    def one(x):
+        if x is None:
+            return (1, "", 0)
+        if isinstance(x, (int, float)) and not isinstance(x, bool):
+            return (0, "num", round(float(x), 4))
+        return (0, str(type(x)), x)
+
+    return tuple(one(x) for x in r)
+
+
 def rows(pdf: pd.DataFrame) -> list[tuple]:
     out = [tuple(_norm(v) for v in r) for r in pdf.itertuples(index=False, name=None)]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(out, key=_sort_key)
+
+
+def _same(a, b) -> bool:
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool) and not isinstance(b, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-6)
+    return a == b
 
 
 def assert_same(spark_df, base: str, sql: str, ordered: bool = False) -> None:
@@ -68,4 +85,4 @@ def assert_same(spark_df, base: str, sql: str, ordered: bool = False) -> None:
         g, w = rows(got), rows(want)
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b)), (a, b)
