@@ -49,6 +49,34 @@ def current_trials_merge(spark: SparkSession, base: str) -> DataFrame:
     return cur.select("trial_id", "export_id", "row_no", *CURRENT_FIELDS, "versions")
 
 
+def merge_exports(current: DataFrame | None, merged: DataFrame | None, exports: DataFrame, files: DataFrame):
+    """Merge newly landed export records into a current-trials table; return ``(current, merged)``.
+
+    ``current`` has ``trial_id``, the version order fields, the current fields and
+    ``versions`` (as returned here; ``None`` to start empty); ``merged`` lists the
+    ``export_id`` values already merged.  Records of files already merged are skipped,
+    so merging the same export again changes nothing.  Because a record belongs to
+    exactly one file, merging files one at a time in any order gives the table a full
+    rebuild gives: newest version by the version order, version counts summed.
+    """
+    spark = exports.sparkSession
+    if merged is None:
+        merged = spark.createDataFrame([], "export_id bigint")
+    fresh = exports.join(merged, "export_id", "left_anti")
+    batch = V.latest_versions(V.versions(fresh, files, CURRENT_FIELDS), CURRENT_FIELDS, count_as="versions")
+    both = batch if current is None else current.unionByName(batch)
+    key = F.struct(*[F.col(c) for c in V.ORDER_FIELDS], *[F.col(c) for c in CURRENT_FIELDS])
+    out = both.groupBy("trial_id").agg(F.max(key).alias("v"), F.sum("versions").cast("bigint").alias("versions"))
+    out = out.select("trial_id", *[F.col(f"v.{c}").alias(c) for c in [*V.ORDER_FIELDS, *CURRENT_FIELDS]], "versions")
+    ledger = merged.unionByName(fresh.select("export_id").distinct())
+    return out, ledger
+
+
+def current_trials_view(current: DataFrame) -> DataFrame:
+    """The published columns of a current-trials table built by :func:`merge_exports`."""
+    return current.select("trial_id", "export_id", "row_no", *CURRENT_FIELDS, "versions")
+
+
 def trial_version_history(spark: SparkSession, base: str) -> DataFrame:
     """Every version of every trial with its validity interval."""
     w = V.version_window()

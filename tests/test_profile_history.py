@@ -37,3 +37,20 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), base, sql, ordered=ordered)
+
+
+def test_merging_files_one_at_a_time_equals_full_rebuild(spark, odd):
+    import os
+
+    exports = spark.read.parquet(os.path.join(odd, "trial_exports.parquet"))
+    files = spark.read.parquet(os.path.join(odd, "export_files.parquet"))
+    order = [r.export_id for r in files.orderBy("received_at").select("export_id").collect()]
+    current, merged = None, None
+    for eid in order:
+        current, merged = h.merge_exports(current, merged, exports.where(f"export_id = {eid}"), files)
+        current, merged = current.checkpoint(), merged.checkpoint()
+    # Merging an export that was already merged changes nothing.
+    again, _ = h.merge_exports(current, merged, exports.where(f"export_id = {order[0]}"), files)
+    full = {tuple(r) for r in h.current_trials_merge(spark, odd).collect()}
+    assert {tuple(r) for r in h.current_trials_view(current).collect()} == full
+    assert {tuple(r) for r in h.current_trials_view(again).collect()} == full
