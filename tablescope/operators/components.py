@@ -1,13 +1,9 @@
 """Connected components of an undirected graph given as an edge list.
 
-Labels start as the node itself.  Each round every node takes the smallest label
-among itself and its neighbours, then jumps to the label of its label (pointer
-jumping), which roughly halves the remaining distance each round.  Rounds are joins
-and grouped minimums, so a high-degree node is pre-reduced on every task; each
-round's labels are checkpointed to the shared checkpoint folder, which cuts the
-lineage and lets a lost executor be recovered from the last round, not the first.
-The loop ends when a round changes no label: the label is then the smallest node of
-the component.
+Labels start as the node itself.  Each round every node takes the smallest label among itself and its
+neighbours, then the label of that label, which roughly halves the remaining distance.  The rounds end
+when no label changes: it is then the smallest node of the component.  Each round's labels are written
+to shared storage, so a lost executor costs no earlier round.
 """
 
 from __future__ import annotations
@@ -15,10 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablescope.storage import work_root
-
-# Safety stop; pointer jumping needs about log2(diameter) rounds.
-MAX_ROUNDS = 100
+from tablescope.storage import stored
 
 
 def connected_components(edges: DataFrame, nodes: DataFrame | None = None, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -26,25 +19,21 @@ def connected_components(edges: DataFrame, nodes: DataFrame | None = None, src:
 
     ``edges`` holds undirected links; ``nodes`` adds nodes that may have no link.
     """
-    spark = edges.sparkSession
-    work_root(spark)
-    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull() & (F.col("a") != F.col("b"))
-    )
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    links = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL AND a <> b")
+    both = stored(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct(), "components")
     all_nodes = both.select(F.col("a").alias("node"))
     if nodes is not None:
-        all_nodes = all_nodes.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")).where(F.col("node").isNotNull()))
-    labels = all_nodes.distinct().select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(MAX_ROUNDS):
-        heard = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        lowest = labels.unionByName(heard).groupBy("node").agg(F.min("label").alias("label"))
-        parent = lowest.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = lowest.join(parent, "label", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+        all_nodes = all_nodes.unionByName(nodes.select(F.col(nodes.columns[0]).alias("node")).where("node IS NOT NULL"))
+    labels = stored(all_nodes.distinct().select("node", F.col("node").alias("label")), "components")
+    changed = True
+    while changed:
+        heard = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label", F.lit(None).alias("old"))
+        lowest = labels.withColumn("old", F.col("label")).unionByName(heard).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("old").alias("old"))
+        # The second key has both sides dealt anew, so that the rows of a giant component can be split.
+        parent = lowest.select(F.col("node").alias("parent"), F.xxhash64("node").alias("again"), F.col("label").alias("grand"))
+        jumped = lowest.join(parent, (F.col("label") == F.col("parent")) & (F.xxhash64("label") == F.col("again")))
+        labels = stored(jumped.select("node", F.col("grand").alias("label"), (F.col("grand") != F.col("old")).alias("changed")), "components")
+        changed = bool(labels.where("changed").limit(1).count())
+        labels = labels.drop("changed")
     return labels.select("node", F.col("label").alias("component"))

@@ -1,35 +1,33 @@
 """Where jobs keep checkpoints, stream state and intermediate tables.
 
-Everything goes under the cluster's shared checkpoint folder, read from the
-session (``spark.checkpoint.dir``).  Only a local session without that setting
-gets a fresh temporary folder, as in tests; a cluster session without it is an
-error, because a machine-local folder would not survive a lost executor.
+One rule holds for every session: the folder named by ``spark.checkpoint.dir`` if it is set, else a
+folder of its own inside the session's warehouse directory.  All executors must be able to reach it.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session, set up if only configured."""
+    """The shared folder for intermediate data; also makes ``checkpoint()`` use it."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir():
         return sc.getCheckpointDir().rstrip("/")
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tablescope-"))
-        return sc.getCheckpointDir().rstrip("/")
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    chosen = spark.conf.get("spark.checkpoint.dir", None)
+    sc.setCheckpointDir(chosen or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_work")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Writes ``df`` as Parquet in a fresh folder and reads it back, so that later steps don't repeat its work."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
