@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablescope.llm.byte_arrays import text_chunks
 from tablescope.sources.tables import table_path
 
 # The published split pattern that belongs to the rank files.
@@ -26,8 +27,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _ROWS_SIDE_BY_SIDE = 1 << 14  # pieces that merge at once
 _WIDEST = 64  # bytes of a piece that merges side by side with others
-_KNOWN_PIECES = 1 << 19  # pieces a worker remembers before it starts anew
-_CHUNK = 1 << 20  # characters whose pieces are held at once
+_KNOWN_PIECES = 1 << 18  # pieces a worker remembers before it starts anew
 _NEVER = np.int64(1) << 60
 
 
@@ -147,22 +147,18 @@ class Codec:
                 part = some[k : k + _ROWS_SIDE_BY_SIDE]
                 self.known.update(zip((p for p, _ in part), self._merge_rows([raw for _, raw in part], width)))
 
-    def encode(self, texts: list[str]) -> pa.ListArray:
+    def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""
-        ids, k = [], 0
-        while k < len(texts):
-            held, size = [], 0
-            while k < len(texts) and (not held or size + len(texts[k]) <= _CHUNK):
-                held.append(self.split.findall(texts[k]))
-                size += len(texts[k])
-                k += 1
+        parts = []
+        for first, last, _, _ in text_chunks(texts):
+            pieces = [self.split.findall(text) for text in texts.slice(first, last - first).to_pylist()]
             if len(self.known) > _KNOWN_PIECES:
                 self.known.clear()
-            self._learn(set().union(*held) - self.known.keys())
-            for pieces in held:
-                ids.append(b"".join(map(self.known.__getitem__, pieces)))
-        ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            self._learn(set().union(*pieces) - self.known.keys())
+            ids = [b"".join(map(self.known.__getitem__, some)) for some in pieces]
+            ends = np.append(0, np.cumsum([len(x) // 4 for x in ids])).astype(np.int32)
+            parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32))))
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Bytes of each list of token ids."""
@@ -203,7 +199,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def token_ids(texts: pa.Array) -> pa.Array:
-            return _codec(data.value).encode(texts.to_pylist())
+            return _codec(data.value).encode(texts)
 
         return token_ids(F.coalesce(text.cast("string"), F.lit("")))
 
