@@ -16,6 +16,7 @@ from tablescope.storage import stored
 
 BITS = 12  # of the hash, by which a bucket is split
 LEVELS = 3
+SENT_WHOLE = 100_000  # rows of a table with a few numbers each
 
 
 def word_count(text: Column) -> Column:
@@ -36,6 +37,11 @@ def share_out(total: float, weights: list[float], limits: list[float]) -> list[f
     return out
 
 
+def _whole(table: DataFrame, rows: int) -> DataFrame:
+    """Sends a table of one row per source to all tasks, unless the sources are very many."""
+    return F.broadcast(table) if rows <= SENT_WHOLE else table
+
+
 def _place(key: str, bits: int) -> Column:
     """The leading bits of the key's hash, as a number from 0."""
     return F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - bits)
@@ -60,7 +66,7 @@ def plan_mix(sizes: DataFrame, key: str, source: str, size: str, weights: list[f
     schema = f"source {sizes.schema[source].dataType.simpleString()}, rounds int, missing double, below long"
     for level in range(1, LEVELS + 1):
         left = spark.createDataFrame([(s, *x) for s, x in state.items()], schema)
-        part = rows.join(left.withColumnRenamed("source", "at"), F.col("source").eqNullSafe(F.col("at")))
+        part = rows.join(_whole(left.withColumnRenamed("source", "at"), len(state)), F.col("source").eqNullSafe(F.col("at")))
         if level > 1:
             part = part.where(F.shiftright("place", BITS * (LEVELS - level + 1)) == F.col("below"))
         bucket = F.shiftright("place", BITS * (LEVELS - level))
@@ -87,7 +93,7 @@ def take(rows: DataFrame, plan: DataFrame, key: str, source: str, copies: str =
     """Adds to each row how often the mix takes it, as column ``copies``, which may be 0."""
     names = {c: f"_mix_{i}" for i, c in enumerate(plan.columns)}
     plan = plan.select(*(F.col(c).alias(n) for c, n in names.items()))
-    joined = rows.join(plan, rows[source].eqNullSafe(F.col(names["source"])), "left")
+    joined = rows.join(_whole(plan, plan.count()), rows[source].eqNullSafe(F.col(names["source"])), "left")
     extra = (_place(key, BITS * LEVELS) < F.col(names["below"])).cast("int")
     joined = joined.withColumn(copies, F.coalesce(F.col(names["rounds"]) + extra, F.lit(0)))
     return joined.drop(*names.values())
@@ -99,5 +105,6 @@ def document_mix(spark: SparkSession, base: str, weights: tuple[float, ...] = (5
     sizes = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix_sizes")
     plan = plan_mix(sizes, "doc_id", "source", "size", list(weights))
     known = plan.select(F.col("source").alias("_source"), "source_size", "target")
-    taken = take(sizes, plan, "doc_id", "source").join(known, F.col("source").eqNullSafe(F.col("_source")))
+    taken = take(sizes, plan, "doc_id", "source").join(
+        _whole(known, plan.count()), F.col("source").eqNullSafe(F.col("_source")))
     return taken.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
