@@ -62,7 +62,7 @@ def plan_mix(sizes: DataFrame, key: str, source: str, size: str, weights: list[f
     own = [r["size"] or 0 for r in totals]
     targets = share_out(sum(own), [weights[i % len(weights)] for i in range(len(own))], [most_repeats * s for s in own])
     # of each source: whole rounds, words still to take, and the buckets passed so far
-    state = {r.source: [int(t // s) if s else 0, t % s if s else 0.0, 0] for r, s, t in zip(totals, own, targets)}
+    state = {r.source: [int(t // s) if s else 0, float(t % s) if s else 0.0, 0] for r, s, t in zip(totals, own, targets)}
     schema = f"source {sizes.schema[source].dataType.simpleString()}, rounds int, missing double, below long"
     for level in range(1, LEVELS + 1):
         left = spark.createDataFrame([(s, *x) for s, x in state.items()], schema)
