@@ -28,6 +28,8 @@ def jobs() -> dict:
                 code = getattr(fn, "__code__", None)
                 if code is not None and code.co_varnames[:2] == ("spark", "base"):
                     found[name] = fn
+    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_states"):
+        found.pop(helper, None)
     found["load_registry_export"] = registry.load_registry_export
     return found
 

@@ -54,7 +54,7 @@ def split_terms(value: Column | str, separator: str = "|") -> Column:
 def parse_count(value: Column | str, max_digits: int = MAX_ENROLLMENT_DIGITS) -> Column:
     """A count written as 1 to ``max_digits`` ASCII digits, outer spaces allowed; else NULL."""
     text = F.trim(as_column(value))
-    pattern = "^[0-9]{1,%d}$" % max_digits
+    pattern = r"^[0-9]{1,%d}\z" % max_digits
     return F.when(text.rlike(pattern), text.try_cast("bigint"))
 
 

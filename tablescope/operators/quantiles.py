@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.storage import stored
+
 # Rank error of approximate quantiles is at most count / ACCURACY.
 DEFAULT_ACCURACY = 100_000
 
@@ -29,7 +31,8 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     values = df.select(F.col(column).alias("v")).where(F.col("v").isNotNull())
     counts = values.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    ranged = counts.repartitionByRange(partitions, "v").withColumn("part", F.spark_partition_id())
+    # Stored, because the boundaries between the parts are sampled anew each time they are computed.
+    ranged = stored(counts.repartitionByRange(partitions, "v").withColumn("part", F.spark_partition_id()), "quantiles")
     totals = ranged.groupBy("part").agg(F.sum("c").alias("part_total"))
     offsets = totals.select(
         "part",

@@ -1,96 +1,80 @@
-"""The whole analysis end to end: load, profile, clean, audit, register views, answer.
+"""The whole analysis end to end: load all delivered exports, profile, clean, audit, answer.
 
-1. Load: the parsed export records and the records of files that landed as text,
-   as one all-string table (text records take their record number as ``row_no``).
-2. Profile: row and column counts and missing values per column.
-3. Clean: start and completion dates parsed by the digit-run rule.
-4. Audit: records missing every field the four questions need.
-5. Register the cleaned table as the SQL view ``trials`` and one view per question.
-6. Answer the four questions in Spark SQL over those views.
-
-The result is one tidy table of ``(step, item, value)`` rows; every part is a
-small aggregate, so the union stays small however large the input is.
+The loaded records, parsed ones and those that landed as text alike, are stored once as Parquet; every
+later step reads only the columns that it needs from there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.operators import profile
-from tablescope.plans.trials import _blank_required, normalize_dates
+from tablescope.operators import analyses, profile, terms
+from tablescope.plans import trials
 from tablescope.sources import registry
 from tablescope.sources.tables import export_files, registry_lines, trial_exports
-from tablescope.storage import work_root
-
-# Views the run registers, with the SQL that defines each.
-QUESTION_VIEWS = {
-    "q1_study_types": """
-        SELECT study_type, count(*) AS frequency FROM trials WHERE study_type IS NOT NULL
-        GROUP BY study_type HAVING count(*) >= 8""",
-    "q2_conditions": """
-        SELECT trim(term) AS condition FROM trials
-        LATERAL VIEW explode(split(conditions, '[|]', -1)) t AS term
-        WHERE conditions IS NOT NULL AND conditions <> ''""",
-    "q3_durations": """
-        SELECT *, months_between(completion_date, start_date) AS duration_months FROM trials
-        WHERE start_date IS NOT NULL AND completion_date IS NOT NULL""",
-    "q4_diabetes": """
-        SELECT year(completion_date) AS completion_year FROM trials
-        WHERE study_status = 'COMPLETED' AND (conditions LIKE '%Diabetes%' OR conditions LIKE '%diabetes%')
-          AND completion_date IS NOT NULL""",
-}
+from tablescope.storage import stored
 
-# The answers, each one SQL statement over the views.
-ANSWERS = {
-    "q1_contributing_rows": "SELECT CAST(sum(frequency) AS STRING) FROM q1_study_types",
-    "q1_most_frequent": "SELECT max_by(study_type, struct(frequency, study_type)) FROM q1_study_types",
-    "q2_contributing_rows": "SELECT CAST(count(*) AS STRING) FROM q2_conditions",
-    "q2_top_condition": """SELECT max_by(condition, struct(n, condition)) FROM
-                           (SELECT condition, count(*) AS n FROM q2_conditions WHERE condition <> '' GROUP BY condition)""",
-    "q3_contributing_rows": "SELECT CAST(count(*) AS STRING) FROM q3_durations",
-    "q3_mean_duration_months": "SELECT CAST(round(avg(duration_months), 2) AS STRING) FROM q3_durations",
-    "q4_contributing_rows": "SELECT CAST(count(*) AS STRING) FROM q4_diabetes",
-    "q4_peak_year": """SELECT CAST(max_by(completion_year, struct(n, -completion_year)) AS STRING) FROM
-                       (SELECT completion_year, count(*) AS n FROM q4_diabetes GROUP BY completion_year)""",
-}
 
-
-def load_all_records(spark: SparkSession, base: str) -> DataFrame:
+def all_records(spark: SparkSession, base: str) -> DataFrame:
     """Parsed export records plus the records of text-landed files, as one all-string table."""
     parsed = trial_exports(spark, base)
     text = registry.load(registry_lines(spark, base), export_files(spark, base)).records
-    text = text.withColumnRenamed("record_no", "row_no").select(*parsed.columns)
-    return parsed.unionByName(text)
+    return parsed.unionByName(text.withColumnRenamed("record_no", "row_no").select(*parsed.columns))
 
 
-def _rows(step: str, df: DataFrame, item: str, value) -> DataFrame:
-    return df.select(F.lit(step).alias("step"), F.lit(item).alias("item"), value.cast("string").alias("value"))
+def question_rows(records: DataFrame) -> dict[str, DataFrame]:
+    """The rows that each question is answered from, by a name that can serve as that of a view."""
+    cleaned = trials.normalize_dates(records)
+    asked = analyses.keyword_rows(cleaned, "conditions", trials.DIABETES_KEYWORDS, status=trials.COMPLETED)
+    return {
+        "study_types": analyses.category_frequencies(records, "study_type", trials.MIN_STUDY_TYPE_ROWS),
+        "condition_terms": terms.explode_terms(records, "conditions", out="condition"),
+        "durations": analyses.with_duration(cleaned, "start_date", "completion_date"),
+        "diabetes_trials": asked.where(F.col("completion_date").isNotNull()),
+    }
 
 
-def trial_analysis_run(spark: SparkSession, base: str) -> DataFrame:
-    """Run the whole analysis and return every reported figure as ``(step, item, value)``."""
-    work_root(spark)
-    # Every step below reads the loaded table; it is checkpointed once to the shared
-    # checkpoint folder instead of being parsed again for each figure.
-    raw = load_all_records(spark, base).checkpoint()
-    shape = profile.shape(raw)
+def answers(records: DataFrame) -> DataFrame:
+    """All four answers in full: ``question, position, item, value, contributed_rows``."""
+    rows = question_rows(records)
+    types, conditions = rows["study_types"], rows["condition_terms"]
+    top = terms.top_terms(conditions.where("condition <> ''"), trials.TOP_TERMS, term="condition").toDF("item", "value")
+    mean = analyses.mean_rounded(rows["durations"], "duration_months").select(F.lit(None).cast("string").alias("item"), F.col("mean").alias("value"))
+    years = analyses.yearly_counts(rows["diabetes_trials"], "completion_date").toDF("item", "value")
+    count = F.count(F.lit(1))
     parts = [
-        _rows("profile", shape, "rows", F.col("row_count")),
-        _rows("profile", shape, "columns", F.col("column_count")),
-        profile.missing_counts(raw).select(
-            F.lit("missing").alias("step"), F.col("column_name").alias("item"), F.col("missing").cast("string").alias("value")
-        ),
+        (types.toDF("item", "value"), [F.desc("value"), "item"], types.agg(F.sum("frequency"))),
+        (top, [F.desc("value"), "item"], conditions.agg(count)),
+        (mean, ["item"], rows["durations"].agg(count)),
+        (years, ["item"], rows["diabetes_trials"].agg(count)),
+    ]
+    numbered = [
+        # Each answer is a short list, so one task can number it.
+        found.select(F.lit(i).alias("question"), F.row_number().over(Window.orderBy(*order)).alias("position"),
+                     F.col("item").cast("string").alias("item"), F.col("value").cast("double").alias("value")).join(
+            total.toDF("contributed_rows"), how="cross")
+        for i, (found, order, total) in enumerate(parts, 1)
     ]
-    cleaned = normalize_dates(raw)
-    parts.append(_rows("audit", _blank_required(raw).agg(F.count(F.lit(1)).alias("n")), "blank_required_rows", F.col("n")))
-    cleaned.createOrReplaceTempView("trials")
-    for name, sql in QUESTION_VIEWS.items():
-        spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {sql}")
-    for item, sql in ANSWERS.items():
-        answer = spark.sql(sql).toDF("value")
-        parts.append(answer.select(F.lit("answer").alias("step"), F.lit(item).alias("item"), F.col("value")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, numbered)
+
+
+def four_answers_report(spark: SparkSession, base: str) -> DataFrame:
+    """The four answers over all delivered exports, written to shared storage and read back."""
+    return stored(answers(stored(all_records(spark, base), "records")), "four_answers")
+
+
+def trial_analysis_run(spark: SparkSession, base: str) -> DataFrame:
+    """Runs the whole analysis and returns every figure as ``(step, item, value)``."""
+    records = stored(all_records(spark, base), "records")
+    shape = profile.shape(records).select(F.lit("profile").alias("step"), F.expr("stack(2, 'rows', row_count, 'columns', CAST(column_count AS BIGINT)) AS (item, value)"))
+    missing = profile.missing_counts(records).select(F.lit("missing").alias("step"), F.col("column_name").alias("item"), F.col("missing").alias("value"))
+    blank = trials._blank_required(records).agg(F.count(F.lit(1)).alias("value")).select(
+        F.lit("audit").alias("step"), F.lit("blank_required_rows").alias("item"), "value")
+    found = answers(records)
+    answer = found.select(F.format_string("answer %d", "question").alias("step"), F.coalesce("item", F.lit("mean_duration_months")).alias("item"), "value")
+    used = found.select("question", "contributed_rows").distinct().select(
+        F.format_string("answer %d", "question").alias("step"), F.lit("contributed_rows").alias("item"), F.col("contributed_rows").alias("value"))
+    return reduce(DataFrame.unionByName, [x.withColumn("value", F.col("value").cast("double")) for x in (shape, missing, blank, answer, used)])

@@ -54,58 +54,61 @@ def winning_changes(updates: DataFrame) -> DataFrame:
     Among deliveries of that change the earliest received one counts, so the result
     is the same in whatever order or batches the deliveries arrive.
     """
-    key = F.struct(
-        F.col("posted_at"),
-        F.col("update_id"),
-        (-F.unix_micros("received_at")).alias("first_received"),
-        F.col("change_kind"),
-        *[F.col(c) for c in FEED_FIELDS],
-    )
+    key = F.struct(_change_order(), F.col("change_kind"), *[F.col(c) for c in FEED_FIELDS])
     win = updates.groupBy(trial_id("nct_number").alias("trial_id")).agg(F.max(key).alias("w"))
-    return win.select("trial_id", *[F.col(f"w.{c}").alias(c) for c in ["posted_at", "update_id", "change_kind", *FEED_FIELDS]])
+    return win.select("trial_id", "w.change.posted_at", "w.change.update_id", *[F.col(f"w.{c}").alias(c) for c in ["change_kind", *FEED_FIELDS, "change"]])
+
+
+def _change_order() -> Column:
+    """Orders deliveries: the last posted change first among changes, its first delivery first among its own."""
+    return F.struct(F.col("posted_at"), F.col("update_id"), (-F.unix_micros("received_at")).alias("first_received")).alias("change")
 
 
 def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert winning changes onto a current-trials table.
+    """Upserts winning changes onto a table of trial states, of which :func:`live_trials` shows the current trials.
 
-    ``current`` has ``trial_id, source, as_of`` and the feed fields; ``changes`` is
-    :func:`winning_changes`.  A change applies when the trial is absent, its
-    ``as_of`` is unknown, or the change was posted (UTC date) on or after ``as_of``;
-    an applying delete removes the trial.  Rows written from the feed carry the
-    change's posted date as ``as_of``, so applying the same feed again is a no-op.
+    ``current`` has ``trial_id, source, as_of, change, deleted`` and the feed fields; ``changes`` is
+    :func:`winning_changes`.  On a state from an export a change applies if its UTC date is not before
+    ``as_of`` or that is unknown; on a state from the feed it applies if it comes later in the order of
+    changes.  A deleted trial stays as a marked row.  So a feed gives the same states whether it is applied
+    at once or in parts, in any order and more than once.
     """
-    c = current.alias("c")
-    w = changes.alias("w")
-    joined = c.join(w, F.col("c.trial_id") == F.col("w.trial_id"), "full_outer")
-    posted_day = utc_date(F.col("w.posted_at"))
-    applies = F.col("w.trial_id").isNotNull() & (
-        F.col("c.trial_id").isNull() | F.col("c.as_of").isNull() | (posted_day >= F.col("c.as_of"))
-    )
-    removed = applies & (F.col("w.change_kind") == F.lit("delete"))
-    kept = joined.where(~removed)
+    joined = current.alias("c").join(changes.alias("w"), F.col("c.trial_id") == F.col("w.trial_id"), "full_outer")
+    posted_day = utc_date(F.col("w.change.posted_at"))
+    later = F.when(F.col("c.change").isNull(), F.col("c.as_of").isNull() | (posted_day >= F.col("c.as_of"))).otherwise(
+        F.col("w.change") > F.col("c.change"))
+    applies = F.col("w.trial_id").isNotNull() & (F.col("c.trial_id").isNull() | later)
 
     def pick(name: str) -> Column:
         return F.when(applies, F.col(f"w.{name}")).otherwise(F.col(f"c.{name}")).alias(name)
 
-    return kept.select(
+    return joined.select(
         F.coalesce(F.col("c.trial_id"), F.col("w.trial_id")).alias("trial_id"),
         F.when(applies, F.lit("feed")).otherwise(F.col("c.source")).alias("source"),
         F.when(applies, posted_day).otherwise(F.col("c.as_of")).alias("as_of"),
+        pick("change"),
+        F.when(applies, F.col("w.change_kind") == F.lit("delete")).otherwise(F.col("c.deleted")).alias("deleted"),
         *[pick(f) for f in FEED_FIELDS],
     )
 
 
-def export_current_trials(spark: SparkSession, base: str) -> DataFrame:
-    """Current trials from the exports in the shape :func:`apply_changes` takes."""
+def live_trials(states: DataFrame) -> DataFrame:
+    """The trials that are not deleted, without what is kept to apply further changes."""
+    return states.where(~F.col("deleted")).select("trial_id", "source", *FEED_FIELDS)
+
+
+def exported_states(spark: SparkSession, base: str) -> DataFrame:
+    """Trial states from the exports in the shape :func:`apply_changes` takes."""
     vers = V.versions(trial_exports(spark, base), export_files(spark, base), FEED_FIELDS)
     cur = V.latest_versions(vers, FEED_FIELDS)
-    return cur.select("trial_id", F.lit("export").alias("source"), F.col("updated").alias("as_of"), *FEED_FIELDS)
+    none = F.lit(None).cast("struct<posted_at: timestamp, update_id: bigint, first_received: bigint>")
+    return cur.select("trial_id", F.lit("export").alias("source"), F.col("updated").alias("as_of"), none.alias("change"),
+                      F.lit(False).alias("deleted"), *FEED_FIELDS)
 
 
 def apply_trial_updates(spark: SparkSession, base: str) -> DataFrame:
     """Current trials from the exports with the change feed applied."""
-    merged = apply_changes(export_current_trials(spark, base), winning_changes(trial_updates(spark, base)))
-    return merged.select("trial_id", "source", *FEED_FIELDS)
+    return live_trials(apply_changes(exported_states(spark, base), winning_changes(trial_updates(spark, base))))
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------

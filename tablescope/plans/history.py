@@ -184,20 +184,26 @@ def registrations_per_year(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_export_files(spark: SparkSession, base: str) -> DataFrame:
-    """Files that landed after a file exported later than them, with how many overtook them.
+    """Files that landed after a file exported later than them, with how many overtook them."""
+    return overtaken_files(export_files(spark, base))
 
-    A file g overtakes f when g was exported after f but received before it, so g's
-    export time lies between f's export and f's receipt.  Each file is spread over
-    the UTC days of that interval and joined to the files exported on those days: a
-    range join on day buckets, whose cost follows each file's own lateness instead
-    of the square of the manifest.
+
+def overtaken_files(files: DataFrame) -> DataFrame:
+    """Files of a manifest that were received after a file exported later than them.
+
+    A file g overtakes f when g was exported after f but received before it.  So g's export lies between
+    f's export and f's receipt, or later by as many days as any file was received before its own export.
+    Each file is spread over the UTC days of that interval and joined to the files exported on those days:
+    the cost follows each file's lateness, not the square of the manifest.
     """
-    files = export_files(spark, base).select("export_id", "exported_at", "received_at")
+    files = files.select("export_id", "exported_at", "received_at")
+    early = files.agg(F.max(F.date_diff(utc_date("exported_at"), utc_date("received_at")))).first()[0] or 0
+    last_day = F.date_add(F.greatest(utc_date("exported_at"), utc_date("received_at")), max(0, early))
     window_days = files.select(
         "export_id",
         "exported_at",
         "received_at",
-        F.explode(F.sequence(utc_date("exported_at"), F.greatest(utc_date("exported_at"), utc_date("received_at")))).alias("day"),
+        F.explode(F.sequence(utc_date("exported_at"), last_day)).alias("day"),
     )
     others = files.select(
         F.col("export_id").alias("g_id"),

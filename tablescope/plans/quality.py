@@ -15,9 +15,9 @@ from tablescope.plans import duckdb_sql as dq
 from tablescope.sources.tables import EXPORT_FIELDS, code_lists, trial_exports
 
 # A well-formed trial id.
-TRIAL_ID_PATTERN = "^TRX[0-9]{8}$"
+TRIAL_ID_PATTERN = r"^TRX[0-9]{8}\z"
 # A readable enrollment: 1 to 18 ASCII digits, nothing else.
-ENROLLMENT_PATTERN = "^[0-9]{1,18}$"
+ENROLLMENT_PATTERN = r"^[0-9]{1,18}\z"
 # Categorical fields validated against the code lists, in report order.
 CODED_FIELDS = ["study_status", "study_type", "funder_type"]
 

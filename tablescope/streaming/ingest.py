@@ -1,8 +1,7 @@
 """Ingest export files that land as text, as a stream, into the all-string trials table.
 
-The manifest (``export_files``) is read as a stream: a manifest row appears once
-its file has fully landed, so a file is processed only when complete, in the order
-files arrive.  Each micro-batch joins its manifest rows to the landed lines, parses
+The manifest (``export_files``) is read as a stream, in the order files arrive; a file
+whose lines have not landed with its manifest row waits for them.  Each micro-batch joins its manifest rows to the landed lines, parses
 them with the batch loader (:func:`tablescope.sources.registry.load`) and writes
 records, quarantined records and rejected files into tables partitioned by
 ``export_id``, overwriting those files' partitions.  The checkpoint records which
@@ -12,13 +11,15 @@ partitions, so nothing is lost and nothing is written twice.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.sources import registry
 from tablescope.sources.tables import EXPORT_FIELDS, registry_lines, table_path
-from tablescope.storage import new_run_dir
+from tablescope.storage import new_run_dir, stored
 from tablescope.streaming.feed_stream import stream_source_path
 
 
@@ -30,13 +31,22 @@ def read_manifest_stream(spark: SparkSession, base: str, files_per_batch: int =
     )
 
 
-def run_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out_dir: str):
-    """Run the ingest stream to the end of its input; return the finished query."""
+def run_ingest(spark: SparkSession, manifest: DataFrame, read_lines: Callable[[], DataFrame], out_dir: str):
+    """Run the ingest stream to the end of its input; return the finished query.
+
+    ``read_lines`` lists the landed lines anew for each batch.  A file whose lines are still absent waits
+    in the folder ``waiting`` of ``out_dir`` and is tried again at the end of each run.
+    """
+
+    def load_files(files: DataFrame, waiting: str) -> None:
+        lines = read_lines().join(files, "export_id", "left_semi")
+        landed = files.join(lines.select("export_id").distinct(), "export_id", "left_semi").withColumn("landing", F.lit("text"))
+        landed = stored(landed, "ingest")
+        registry.write_load(registry.load(lines, landed), out_dir)
+        files.join(landed, "export_id", "left_anti").write.mode("overwrite").parquet(f"{out_dir}/waiting/{waiting}")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files = batch.where(F.col("landing") == F.lit("text")).select("export_id", "landing")
-        batch_lines = lines.join(files.select("export_id"), "export_id", "left_semi")
-        registry.write_load(registry.load(batch_lines, files), out_dir)
+        load_files(batch.where(F.col("landing") == F.lit("text")).select("export_id").distinct(), f"batch={batch_id}")
 
     query = (
         manifest.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
@@ -45,6 +55,14 @@ def run_ingest(spark: SparkSession, manifest: DataFrame, lines: DataFrame, out_d
         .start()
     )
     query.awaitTermination()
+    try:
+        held = spark.read.schema("export_id long").option("recursiveFileLookup", True).parquet(f"{out_dir}/waiting")
+    except AnalysisException:  # no batch has run yet
+        return query
+    done = ingested_records(spark, out_dir).select("export_id")
+    held = stored(held.distinct().join(done, "export_id", "left_anti"), "ingest")
+    if held.limit(1).count():
+        load_files(held, "last")
     return query
 
 
@@ -60,5 +78,5 @@ def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Records of the text-landed export files, ingested file by file as a stream."""
     out_dir = new_run_dir(spark, "stream_export_ingest")
-    run_ingest(spark, read_manifest_stream(spark, base), registry_lines(spark, base), out_dir)
+    run_ingest(spark, read_manifest_stream(spark, base), lambda: registry_lines(spark, base), out_dir)
     return ingested_records(spark, out_dir)

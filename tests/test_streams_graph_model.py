@@ -133,11 +133,25 @@ def test_infer_export_types(spark, sf01):
     assert len(got) == 18
 
 
-def test_analysis_run(spark, sf01):
+def test_analysis_run_reports_all_answers(spark, sf01):
     from tablescope.plans import trials
 
     out = {(r.step, r.item): r.value for r in analysis_run.trial_analysis_run(spark, sf01).collect()}
-    assert ("answer", "q4_contributing_rows") in out
-    parsed_only = trials.diabetes_trial_count(spark, sf01).collect()[0][0]
-    assert int(out[("answer", "q4_contributing_rows")]) >= parsed_only
-    assert int(out[("profile", "columns")]) == 20
+    assert out[("profile", "columns")] == 20
+    assert out[("answer 4", "contributed_rows")] >= trials.diabetes_trial_count(spark, sf01).first()[0]
+    assert {step for step, _ in out} == {"profile", "missing", "audit", "answer 1", "answer 2", "answer 3", "answer 4"}
+
+
+def test_answers_equal_the_single_queries(spark, sf01):
+    from tablescope.plans import trials
+    from tablescope.sources.tables import trial_exports
+
+    found = analysis_run.answers(trial_exports(spark, sf01)).orderBy("question", "position").collect()
+    for question, job in enumerate((trials.study_type_frequency, trials.top_conditions, None, trials.diabetes_trials_by_year), 1):
+        if job:
+            want = [(str(r[0]), float(r[1])) for r in job(spark, sf01).collect()]
+            assert [(r.item, r.value) for r in found if r.question == question] == want
+    assert [r.value for r in found if r.question == 3] == [trials.mean_trial_duration(spark, sf01).first()[0]]
+    counts = {r.question: r.contributed_rows for r in found}
+    singles = (trials.study_type_coverage, trials.condition_term_count, trials.duration_coverage, trials.diabetes_trial_count)
+    assert counts == {i: job(spark, sf01).first()[0] for i, job in enumerate(singles, 1)}
