@@ -25,9 +25,9 @@ from tablescope.sources.tables import table_path
 # The published split pattern that belongs to the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_ROWS_SIDE_BY_SIDE = 1 << 14  # pieces that merge at once
+_ROWS_SIDE_BY_SIDE = 1 << 13  # pieces that merge at once
 _WIDEST = 64  # bytes of a piece that merges side by side with others
-_KNOWN_PIECES = 1 << 18  # pieces a worker remembers before it starts anew
+_KNOWN_PIECES = 1 << 17  # pieces a worker remembers before it starts anew
 _NEVER = np.int64(1) << 60
 
 
