@@ -54,15 +54,18 @@ def running_max(
     key: str,
     value: str,
     out: str,
+    inclusive: bool = True,
     block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
-    """Add ``out``: the largest ``value`` over rows of the same group with key up to this row's."""
+    """Add ``out``: the largest ``value`` over rows of the same group with a smaller key
+    (and, when ``inclusive``, the row itself)."""
     group = list(group)
     blk = "__block"
     d = df.withColumn(blk, F.floor(F.col(key) / F.lit(block)))
     tops = d.groupBy(*group, blk).agg(F.max(value).alias("__block_max"))
     earlier_blocks = Window.partitionBy(*group).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = tops.select(*group, blk, F.max("__block_max").over(earlier_blocks).alias("__before"))
-    inside = Window.partitionBy(*group, blk).orderBy(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    end = Window.currentRow if inclusive else -1
+    inside = Window.partitionBy(*group, blk).orderBy(key).rowsBetween(Window.unboundedPreceding, end)
     joined = d.join(offsets, [*group, blk])
     return joined.withColumn(out, F.greatest(F.col("__before"), F.max(value).over(inside))).drop(blk, "__before")

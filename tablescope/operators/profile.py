@@ -93,45 +93,12 @@ def _string_number(col: Column) -> Column:
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def _typed_values(df: DataFrame) -> DataFrame:
-    """Unpivot every column into rows of ``position, column_name`` and typed value slots.
-
-    ``sv`` holds string values, ``lv`` integral ones and ``dv`` fractional ones, so
-    minimum and maximum compare by code point or numerically as the column's type
-    says; ``num`` is the value as a number for mean and stddev (strings only where
-    they read as decimal numbers); ``key`` is the value as text, for distinct counts.
-    """
-    structs = []
-    for i, f in enumerate(df.schema.fields):
-        col = as_column(f.name)
-        none_s, none_l, none_d = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
-        sv, lv, dv, num = none_s, none_l, none_d, none_d
-        if isinstance(f.dataType, T.StringType):
-            sv, num = col, _string_number(col)
-        elif isinstance(f.dataType, _INTEGRAL):
-            lv, num = col.cast("bigint"), col.cast("double")
-        elif isinstance(f.dataType, _NUMERIC):
-            dv, num = col.cast("double"), col.cast("double")
-        else:
-            sv = col.cast("string")
-        structs.append(
-            F.struct(
-                F.lit(i + 1).alias("position"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                col.cast("string").alias("key"),
-                is_missing(col, f.dataType).alias("is_missing"),
-                sv.alias("sv"),
-                lv.alias("lv"),
-                dv.alias("dv"),
-                num.alias("num"),
-            )
-        )
-    return df.select(F.inline(F.array(*structs)))
-
-
-def _extreme(fn) -> Column:
-    return F.coalesce(fn("sv"), fn("lv").cast("string"), fn("dv").cast("string"))
+def _number(field: T.StructField) -> Column:
+    """The column as a double; NULL where a string is no decimal number and for types without numbers."""
+    col = as_column(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return _string_number(col)
+    return col.cast("double") if isinstance(field.dataType, _NUMERIC) else F.lit(None).cast("double")
 
 
 def describe(df: DataFrame) -> DataFrame:
@@ -139,43 +106,60 @@ def describe(df: DataFrame) -> DataFrame:
 
     Strings contribute to mean and stddev only where they read as decimal numbers;
     their min and max compare by code point.  Numeric min and max compare as numbers.
-    All columns share one scan and one small shuffle (one group per column).
+    All columns share one aggregation without grouping, whose single row is unpivoted.
     """
-    stats = _typed_values(df).groupBy("position", "column_name").agg(
-        F.count("key").alias("count"),
-        F.avg("num").alias("mean"),
-        F.stddev_samp("num").alias("stddev"),
-        _extreme(F.min).alias("min_value"),
-        _extreme(F.max).alias("max_value"),
-    )
-    return stats.orderBy("position").drop("position")
+    statistics = {
+        "count": ("bigint", lambda f: F.count(as_column(f.name))),
+        "mean": ("double", lambda f: F.avg(_number(f))),
+        "stddev": ("double", lambda f: F.stddev_samp(_number(f))),
+        "min_value": ("string", lambda f: F.min(as_column(f.name))),
+        "max_value": ("string", lambda f: F.max(as_column(f.name))),
+    }
+    fields = df.schema.fields
+    row = df.agg(*[make(f).alias(f"{name}_{i}") for name, (_, make) in statistics.items() for i, f in enumerate(fields)])
+    parts = {name: [F.col(f"{name}_{i}") for i in range(len(fields))] for name in statistics}
+    out = _unpivot_row(row, df.columns, parts, {name: kind for name, (kind, _) in statistics.items()})
+    return out.drop("position")
 
 
 def column_report(df: DataFrame) -> DataFrame:
     """Per column: type, rows, non-null, missing, exact distinct values, min and max.
 
-    One scan: values are unpivoted into ``(column, value)`` pairs and counted per
-    pair (repeats collapse on every task before the shuffle), then the pairs are
-    summarised per column.
+    One scan: values are unpivoted into ``(position, value)`` pairs and counted per pair (repeats collapse
+    on every task before the shuffle), then the distinct values are summarised per column.
     """
-    pairs = _typed_values(df).groupBy("position", "column_name", "data_type", "key").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("is_missing").alias("is_missing"),
-        F.max("sv").alias("sv"),
-        F.max("lv").alias("lv"),
-        F.max("dv").alias("dv"),
+    fields = df.schema.fields
+    pairs = F.array(*[F.struct(F.lit(i).alias("i"), as_column(f.name).cast("string").alias("key")) for i, f in enumerate(fields)])
+    counts = df.select(F.inline(pairs)).groupBy("i", "key").agg(F.count(F.lit(1)).alias("n"))
+
+    def of_type(*kinds) -> Column:
+        return F.col("i").isin([i for i, f in enumerate(fields) if isinstance(f.dataType, kinds)])
+
+    integral, numeric, text = of_type(*_INTEGRAL), of_type(*_NUMERIC), of_type(T.StringType)
+    counts = counts.select(
+        "i", "key", "n",
+        F.when(integral, F.col("key").try_cast("bigint")).alias("whole"),
+        F.when(numeric & ~integral, F.col("key").try_cast("double")).alias("fraction"),
+        F.when(~numeric, F.col("key")).alias("other"),
+        (F.col("key").isNull() | (text & (F.col("key") == F.lit("")))).alias("is_missing"),
     )
-    out = pairs.groupBy("position", "column_name", "data_type").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        F.sum(F.when(F.col("key").isNotNull(), F.col("n")).otherwise(0)).cast("bigint").alias("non_null"),
-        F.sum(F.when(F.col("is_missing"), F.col("n")).otherwise(0)).cast("bigint").alias("missing"),
-        F.count("key").cast("bigint").alias("distinct_values"),
-        _extreme(F.min).alias("min_value"),
-        _extreme(F.max).alias("max_value"),
+
+    def extreme(fn) -> Column:
+        return F.coalesce(fn("other"), fn("whole").cast("string"), fn("fraction").cast("string"))
+
+    out = counts.groupBy("i").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(F.col("key").isNotNull(), F.col("n")).otherwise(0)).alias("non_null"),
+        F.sum(F.when(F.col("is_missing"), F.col("n")).otherwise(0)).alias("missing"),
+        F.count("key").alias("distinct_values"),
+        extreme(F.min).alias("min_value"),
+        extreme(F.max).alias("max_value"),
     )
+    names = F.array(*[F.struct(F.lit(f.name).alias("name"), F.lit(f.dataType.simpleString()).alias("type")) for f in fields])
     return out.select(
-        "column_name", F.col("position").cast("int").alias("position"), "data_type", "row_count", "non_null",
-        "missing", "distinct_values", "min_value", "max_value",
+        F.get(names, F.col("i"))["name"].alias("column_name"), (F.col("i") + 1).alias("position"),
+        F.get(names, F.col("i"))["type"].alias("data_type"),
+        "row_count", "non_null", "missing", "distinct_values", "min_value", "max_value",
     ).orderBy("position")
 
 

@@ -32,15 +32,19 @@ def distinct_records(exports: DataFrame) -> DataFrame:
     return exports.dropDuplicates(["export_id", "row_no"])
 
 
-def versions(exports: DataFrame, files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Distinct records with ``trial_id``, the order key fields and ``columns``.
+def versions(exports: DataFrame, files: DataFrame, columns: Sequence[str], distinct: bool = True) -> DataFrame:
+    """Records with ``trial_id``, the order key fields and ``columns``.
+
+    ``distinct=False`` keeps repeated records and saves a shuffle; the newest version is the same.
 
     The manifest is joined on ``export_id``; it has one row per file, so the
     optimizer broadcasts it while its measured size is under the broadcast
     threshold and falls back to a shuffle join above it.
     """
     needed = sorted({"nct_number", "export_id", "row_no", "last_update_posted", *columns})
-    recs = distinct_records(exports.select(*needed))
+    recs = exports.select(*needed)
+    if distinct:
+        recs = distinct_records(recs)
     recs = recs.join(files.select("export_id", "exported_at"), "export_id", "left")
     updated = parse_date("last_update_posted")
     return recs.select(

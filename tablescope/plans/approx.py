@@ -1,9 +1,6 @@
 """Approximate answers for very large inputs: distinct counts and frequent terms.
 
-Distinct counts use HyperLogLog++ sketches (``approx_count_distinct``) with a 1%
-relative standard error, merged across tasks like any partial aggregate.  The top
-terms use per-task Misra-Gries summaries, so the shuffle carries a bounded number
-of counters per task instead of every distinct term.
+All use Spark's mergeable sketches, so the shuffle carries one sketch per task and group.
 """
 
 from __future__ import annotations
@@ -13,13 +10,17 @@ from pyspark.sql import functions as F
 
 from tablescope.functions.dates import parse_date
 from tablescope.functions.text import trial_id
-from tablescope.operators import heavy_hitters, terms
+from tablescope.operators import terms
 from tablescope.plans import duckdb_sql as dq
 from tablescope.plans.trials import TOP_TERMS
 from tablescope.sources.tables import trial_exports
 
 # Relative standard error of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+# Sketches of 2^13 slots at most (about 1% error), which stay small for small groups.
+SKETCH_BITS = 13
+# Terms that a task keeps counts of.  A count is off by less than N / 10,000 with this many.
+TRACKED_TERMS = 50_000
 
 
 def distinct_condition_terms_approx(spark: SparkSession, base: str) -> DataFrame:
@@ -33,14 +34,19 @@ def distinct_condition_terms_approx(spark: SparkSession, base: str) -> DataFrame
 def distinct_trials_per_sponsor_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct trials per exact sponsor."""
     df = trial_exports(spark, base).select("sponsor", trial_id("nct_number").alias("trial_id"))
-    return df.groupBy("sponsor").agg(F.approx_count_distinct("trial_id", DISTINCT_RSD).alias("trials"))
+    return df.groupBy("sponsor").agg(F.hll_sketch_estimate(F.hll_sketch_agg("trial_id", SKETCH_BITS)).alias("trials"))
+
+
+def frequent_values(df: DataFrame, column: str, k: int, tracked: int = TRACKED_TERMS) -> DataFrame:
+    """The ``k`` most frequent values of a column with estimated counts, most frequent first."""
+    top = df.where(F.col(column).isNotNull()).agg(F.call_function("approx_top_k", F.col(column), F.lit(k), F.lit(tracked)).alias("top"))
+    return top.select(F.inline("top")).select(F.col("item").alias(column), F.col("count").alias("frequency"))
 
 
 def top_conditions_approx(spark: SparkSession, base: str) -> DataFrame:
-    """Ten most frequent condition terms from mergeable frequent-item summaries."""
+    """Ten most frequent condition terms from mergeable frequent-item sketches."""
     t = terms.explode_terms(trial_exports(spark, base), "conditions", out="condition", keep_empty=False)
-    est = heavy_hitters.frequent_items(t, "condition").withColumnRenamed("estimate", "frequency")
-    return est.orderBy(F.col("frequency").desc(), F.col("condition").asc()).limit(TOP_TERMS)
+    return frequent_values(t, "condition", TOP_TERMS).orderBy(F.col("frequency").desc(), F.col("condition").asc())
 
 
 # --- exact statements the estimates are checked against (DuckDB) ------------------------

@@ -99,7 +99,7 @@ def live_trials(states: DataFrame) -> DataFrame:
 
 def exported_states(spark: SparkSession, base: str) -> DataFrame:
     """Trial states from the exports in the shape :func:`apply_changes` takes."""
-    vers = V.versions(trial_exports(spark, base), export_files(spark, base), FEED_FIELDS)
+    vers = V.versions(trial_exports(spark, base), export_files(spark, base), FEED_FIELDS, distinct=False)
     cur = V.latest_versions(vers, FEED_FIELDS)
     none = F.lit(None).cast("struct<posted_at: timestamp, update_id: bigint, first_received: bigint>")
     return cur.select("trial_id", F.lit("export").alias("source"), F.col("updated").alias("as_of"), none.alias("change"),

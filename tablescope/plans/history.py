@@ -30,12 +30,12 @@ DEFAULT_AS_OF = dt.date(2023, 1, 1)
 CURRENT_FIELDS = [*FEED_FIELDS, "last_update_posted"]
 
 
-def _versions(spark: SparkSession, base: str, columns) -> DataFrame:
-    return V.versions(trial_exports(spark, base), export_files(spark, base), columns)
+def _versions(spark: SparkSession, base: str, columns, distinct: bool = True) -> DataFrame:
+    return V.versions(trial_exports(spark, base), export_files(spark, base), columns, distinct)
 
 
 def _latest(spark: SparkSession, base: str, columns, count_as=None) -> DataFrame:
-    return V.latest_versions(_versions(spark, base, columns), columns, count_as)
+    return V.latest_versions(_versions(spark, base, columns, distinct=count_as is not None), columns, count_as)
 
 
 def dedupe_export_rows(spark: SparkSession, base: str) -> DataFrame:
@@ -153,7 +153,7 @@ def overdue_active_trials(spark: SparkSession, base: str) -> DataFrame:
 
 def trials_as_of(spark: SparkSession, base: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Each trial's state on ``as_of``: its newest version updated on or before that date."""
-    vers = _versions(spark, base, ["study_status", "completion_date"]).where(F.col("updated") <= F.lit(as_of))
+    vers = _versions(spark, base, ["study_status", "completion_date"], distinct=False).where(F.col("updated") <= F.lit(as_of))
     cur = V.latest_versions(vers, ["study_status", "completion_date"])
     return cur.select("trial_id", "export_id", "row_no", "study_status", "completion_date", F.col("updated").alias("last_updated"))
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.functions.dates import parse_date
+from tablescope.functions.dates import months_between_dates, parse_date
 from tablescope.functions.text import collapse_whitespace, is_missing, is_present, parse_count, trial_id
 from tablescope.operators import analyses, quantiles, terms
 from tablescope.plans import duckdb_sql as dq
@@ -133,7 +133,10 @@ def duration_coverage(spark: SparkSession, base: str) -> DataFrame:
 
 def mean_trial_duration(spark: SparkSession, base: str) -> DataFrame:
     """Mean duration in months over records with both dates, two decimals."""
-    return analyses.mean_rounded(_durations(spark, base, keep=()), "duration_months", 2, "average_duration_months")
+    # A record without both dates has no duration, which the mean skips; a filter would parse the dates again.
+    months = months_between_dates(parse_date("completion_date"), parse_date("start_date"))
+    durations = trial_exports(spark, base).select(months.alias("duration_months"))
+    return analyses.mean_rounded(durations, "duration_months", 2, "average_duration_months")
 
 
 def duration_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -312,22 +315,9 @@ def condition_cooccurrence(spark: SparkSession, base: str, min_records: int = 5)
     trimmed = F.transform(F.split("conditions", "\\|", -1), lambda p: F.trim(p))
     uniq = F.array_sort(F.array_distinct(F.filter(trimmed, lambda p: p != F.lit(""))))
     rows = df.select(uniq.alias("t")).where(F.size("t") >= 2)
-    # Pairs (i < j) of the sorted terms of each record, generated inside the row.
-    idx = F.sequence(F.lit(0), F.size("t") - 1)
-    pairs = rows.select(
-        "t",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    idx,
-                    lambda i: F.transform(
-                        F.slice("t", i + 2, F.size("t")),
-                        lambda b: F.struct(F.element_at("t", i + 1).alias("term_a"), b.alias("term_b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    ).select("p.term_a", "p.term_b")
+    # Each term of a record, then each later one: the pairs of a record are never held together.
+    firsts = rows.select("t", F.posexplode("t").alias("i", "term_a"))
+    pairs = firsts.select("term_a", F.explode(F.slice("t", F.col("i") + 2, F.size("t"))).alias("term_b"))
     counts = pairs.groupBy("term_a", "term_b").agg(F.count(F.lit(1)).alias("records"))
     return counts.where(F.col("records") >= F.lit(min_records))
 

@@ -69,10 +69,9 @@ def run_ingest(spark: SparkSession, manifest: DataFrame, read_lines: Callable[[]
 def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
     """The all-string trials table written by the ingest stream."""
     try:
-        recs = spark.read.parquet(f"{out_dir}/records")
-    except AnalysisException:
+        return registry.read_load(spark, out_dir, "records").select("export_id", "record_no", *EXPORT_FIELDS)
+    except AnalysisException:  # nothing has been loaded yet
         return spark.createDataFrame([], "export_id long, record_no long, " + ", ".join(f"{c} string" for c in EXPORT_FIELDS))
-    return recs.select(F.col("export_id").cast("bigint").alias("export_id"), "record_no", *EXPORT_FIELDS)
 
 
 def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:

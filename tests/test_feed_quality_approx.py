@@ -61,12 +61,11 @@ def test_top_conditions_approx_bounds(spark, request, folder):
     assert must <= set(got)
 
 
-def test_frequent_items_small_capacity_error_bound(spark):
-    from tablescope.operators.heavy_hitters import frequent_items
-
-    # A skewed column: one value holds a third of the rows, the rest are spread thin.
-    rows = [("hot",)] * 300 + [(f"v{i % 97}",) for i in range(600)] + [(None,)] * 5
-    df = spark.createDataFrame(rows, "item string").repartition(4)
-    got = {r[0]: r[1] for r in frequent_items(df, "item", capacity=10).collect()}
-    n = len(rows)
-    assert got["hot"] >= 300 - 4 * n / 11 / 4 - 1 and got["hot"] <= 300
+def test_frequent_values_with_more_values_than_counters(spark):
+    # One value in three is "hot" and one in ten "warm"; the other values are all different.
+    item = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 10 = 1 THEN 'warm' ELSE string(id) END AS item"
+    df = spark.range(0, 300_000, numPartitions=4).selectExpr(item)
+    exact = {r.item: r[1] for r in df.where("item IN ('hot', 'warm')").groupBy("item").count().collect()}
+    got = {r.item: r.frequency for r in a.frequent_values(df, "item", 2, tracked=10_000).collect()}
+    assert set(got) == {"hot", "warm"}
+    assert all(abs(got[k] - exact[k]) <= 0.001 * 300_000 for k in got)

@@ -64,3 +64,23 @@ def test_exact_quantiles_do_not_depend_on_exchange_reuse(spark, reuse):
         assert tuple(exact_quantiles(values, "v", [0.25, 0.5, 0.75]).first()) == (20_000, 4999, 9999, 14_999)
     finally:
         spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_publishing_twice_gives_the_same_tables(spark, odd, tmp_path):
+    from tablescope.plans import publish, quality
+    from tablescope.sources import registry
+    from tablescope.sources.tables import trial_exports
+
+    def contents():
+        names = [*publish.PUBLISHED, "valid_codes", "invalid_codes"]
+        found = {name: sorted(map(str, spark.read.parquet(f"{tmp_path}/{name}").collect())) for name in names}
+        found["text"] = sorted(map(str, registry.read_load(spark, f"{tmp_path}/text_exports", "records").collect()))
+        return found
+
+    publish.publish(spark, odd, str(tmp_path))
+    first = contents()
+    publish.publish(spark, odd, str(tmp_path))
+    assert contents() == first and first["text"]
+    bad = {(r.export_id, r.row_no) for r in quality.invalid_code_quarantine(spark, odd).collect()}
+    rows = [str(r) for r in trial_exports(spark, odd).collect() if (r.export_id, r.row_no) not in bad]
+    assert bad and first["valid_codes"] == sorted(rows)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 
 import duckdb
 import pytest
@@ -12,59 +14,24 @@ from tablescope.sources.tables import EXPORT_FIELDS, EXPORT_HEADER
 
 
 def reference_parse(lines: list[str]):
-    """Sequential reading of one file: (records, unclosed) where a record is
-    (first_line_no, fields or None when malformed)."""
-    text_lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
-    if text_lines and text_lines[0].startswith("﻿"):
-        text_lines[0] = text_lines[0][1:]
-    out, i = [], 0
-    while i < len(text_lines):
-        if text_lines[i] == "":
-            i += 1
-            continue
-        start = i + 1
-        buf = text_lines[i]
-        while buf.count('"') % 2 == 1 and i + 1 < len(text_lines):
-            i += 1
-            buf += "\n" + text_lines[i]
-        closed = buf.count('"') % 2 == 0
-        i += 1
-        out.append((start, split_record(buf) if closed else "unclosed"))
+    """Records of one file as Python's ``csv`` reads them: ``(first_line_no, fields)``, or ``"unclosed"`` for fields."""
+    text = [ln.removesuffix("\r") for ln in lines]
+    text[:1] = [ln.removeprefix("\ufeff") for ln in text[:1]]
+    reader = csv.reader(ln + "\n" for ln in text)
+    out, start = [], 1
+    for fields in reader:
+        if fields:
+            out.append((start, [f or None for f in fields]))
+        start = reader.line_num + 1
+    # A strict reader fails where the file ends inside quotes; the last record is then the open one.
+    if out and _left_open(text[out[-1][0] - 1:]):
+        out[-1] = (out[-1][0], "unclosed")
     return out
 
 
-def split_record(rec: str):
-    fields, j, n = [], 0, len(rec)
-    while True:
-        if j < n and rec[j] == '"':
-            k, val = j + 1, []
-            while True:
-                q = rec.find('"', k)
-                if q < 0:
-                    return None
-                val.append(rec[k:q])
-                if q + 1 < n and rec[q + 1] == '"':
-                    val.append('"')
-                    k = q + 2
-                    continue
-                j = q + 1
-                break
-            fields.append("".join(val))
-        else:
-            q = rec.find(",", j)
-            piece = rec[j:] if q < 0 else rec[j:q]
-            if '"' in piece:
-                return None
-            fields.append(piece)
-            j = n if q < 0 else q
-        if j == n:
-            return [f if f != "" else None for f in fields]
-        if rec[j] != ",":
-            return None
-        j += 1
-        if j == n:
-            fields.append("")
-            return [f if f != "" else None for f in fields]
+def _left_open(record: list[str]) -> bool:
+    closed_by_quote = list(csv.reader([ln + "\n" for ln in record] + ['"\n', "x\n"]))
+    return len(closed_by_quote) == 2 and closed_by_quote[0][-1].endswith("\n") and closed_by_quote[1] == ["x"]
 
 
 def expected(base: str):
@@ -110,7 +77,7 @@ def test_small_blocks_give_same_records(spark, sf01, monkeypatch):
     full = {tuple(r) for r in registry.load(lines, files).records.collect()}
     monkeypatch.setattr(ordered, "DEFAULT_BLOCK", 7)
     monkeypatch.setattr(ordered.running_sum, "__defaults__", (True, 7))
-    monkeypatch.setattr(ordered.running_max, "__defaults__", (7,))
+    monkeypatch.setattr(ordered.running_max, "__defaults__", (True, 7))
     small = {tuple(r) for r in registry.load(lines, files).records.collect()}
     assert full == small
 
@@ -140,3 +107,56 @@ def test_quoting_edge_cases(spark):
     bad = {(r.record_no, r.first_line_no, r.reason) for r in result.quarantine.collect()}
     assert bad == {(3, 6, "2 fields"), (4, 7, "unclosed quote at end of file")}
     assert result.rejected_files.count() == 0
+
+
+def _load(spark, files: dict[int, list[str]]):
+    rows = [(eid, i + 1, ln) for eid, lines in files.items() for i, ln in enumerate(lines)]
+    df = spark.createDataFrame(rows, "export_id long, line_no long, line string")
+    return registry.load(df, spark.createDataFrame([(eid, "text") for eid in files], "export_id long, landing string"))
+
+
+def test_quotes_inside_bare_fields_are_text(spark):
+    # Made-up lines: random mixes of quotes, commas and letters, each file read by the csv module too.
+    rng = random.Random(5)
+    header = ",".join(EXPORT_HEADER)
+    files = {}
+    for eid in range(60):
+        lines = ["".join(rng.choice('"",,ab') for _ in range(rng.randrange(9))) for _ in range(12)]
+        files[eid] = [header, 'TRX00000001,The "big" trial,5" pipe' + "," * 15, *lines]
+    result = _load(spark, files)
+    ok = {(r[0], r[1]): list(r[2:]) for r in result.records.collect()}
+    bad = {(r.export_id, r.record_no, r.first_line_no, r.reason) for r in result.quarantine.collect()}
+    want = set()
+    for eid, lines in files.items():
+        assert ok.pop((eid, 1))[:3] == ["TRX00000001", 'The "big" trial', '5" pipe']
+        for no, (start, fields) in enumerate(reference_parse(lines)[2:], start=2):
+            want.add((eid, no, start, "unclosed quote at end of file" if fields == "unclosed" else f"{len(fields)} fields"))
+    assert not ok and bad == want
+
+
+def test_loading_a_corrected_file_replaces_what_it_left(spark, tmp_path):
+    header, row = ",".join(EXPORT_HEADER), "TRX00000001" + "," * 17
+    registry.write_load(_load(spark, {1: [header, row, "short"], 2: ["other header", row], 3: [header, "short"]}), str(tmp_path))
+    assert registry.read_load(spark, str(tmp_path), "rejected_files").first().reason == "header mismatch"
+    registry.write_load(_load(spark, {1: [header, row, row], 2: [header, row]}), str(tmp_path))
+    records = registry.read_load(spark, str(tmp_path), "records")
+    assert sorted((r.export_id, r.record_no) for r in records.collect()) == [(1, 1), (1, 2), (2, 1)]
+    assert [r.export_id for r in registry.read_load(spark, str(tmp_path), "quarantine").collect()] == [3]
+    assert registry.read_load(spark, str(tmp_path), "rejected_files").count() == 0
+
+
+def test_csv_files_become_tables(spark, tmp_path):
+    from tablescope.plans import history, trials
+    from tablescope.sources import csv_files
+
+    # Made-up records with a quoted comma, a line break, doubled quotes and a bare quote.
+    rows = [["TRX00000001", 'A, "b"\nc', *[""] * 16], ["TRX00000002", "plain", *[""] * 16]]
+    (tmp_path / "in").mkdir()
+    with open(tmp_path / "in" / "a.csv", "w", newline="") as f:
+        csv.writer(f).writerows([EXPORT_HEADER, *rows])
+        f.write('TRX00000003,The "big" trial' + "," * 16 + "\n")
+    csv_files.import_csv(spark, str(tmp_path / "in"), str(tmp_path / "tables"))
+    got = {r.nct_number: r.study_title for r in trials.trial_exports(spark, str(tmp_path / "tables")).collect()}
+    assert got == {"TRX00000001": 'A, "b"\nc', "TRX00000002": "plain", "TRX00000003": 'The "big" trial'}
+    assert history.current_trials_merge(spark, str(tmp_path / "tables")).count() == 3
+    assert csv_files.read_lines(spark, str(tmp_path / "in")).count() == 5
