@@ -21,19 +21,19 @@ from tablescope.sources import csv_files
 
 
 def jobs() -> dict:
-    from tablescope.plans import analysis_run, approx, feed, history, imputer, network, profiling, quality, trials
+    from tablescope.plans import analysis_run, approx, feed, history, imputer, master, network, profiling, quality, trials, views
     from tablescope.sources import lines, registry
     from tablescope.streaming import feed_stream, ingest
 
     found = {}
-    for module in (trials, profiling, history, feed, quality, approx, network, imputer, analysis_run, lines, feed_stream, ingest):
+    for module in (trials, profiling, history, feed, quality, approx, network, imputer, analysis_run, master, views, lines, feed_stream, ingest):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
                 code = getattr(fn, "__code__", None)
                 if code is not None and code.co_varnames[: code.co_argcount][:2] == ("spark", "base"):
                     found[name] = fn
-    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_states"):
+    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_states", "register_views"):
         found.pop(helper, None)
     found["load_registry_export"] = registry.load_registry_export
     return found

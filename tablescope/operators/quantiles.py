@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablescope.operators.ordered import running_sum
 from tablescope.storage import stored
 
 # Rank error of approximate quantiles is at most count / ACCURACY.
@@ -54,6 +55,20 @@ def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
     return running.agg(n, *picks)
 
 
+def exact_quantiles_by(df: DataFrame, group: str, column: str, percents: Sequence[int]) -> DataFrame:
+    """Per value of ``group`` (NULL is one), the smallest integer v with at least p percent of the values <= v.
+
+    The output columns are ``group`` and ``q0``, ``q1``, ... in the order of ``percents``.  Values are counted
+    per distinct value and added up block by block, so that a large group is shared by many tasks.
+    """
+    # The group is wrapped in a struct, because joins drop NULL keys.
+    counts = df.where(F.col(column).isNotNull()).groupBy(F.struct(group).alias("g"), F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    counts = stored(counts, "quantiles")
+    running = running_sum(counts, ["g"], "v", "c", "upto").join(counts.groupBy("g").agg(F.sum("c").alias("n")), "g")
+    picks = [F.min(F.when(F.col("upto") * 100 >= p * F.col("n"), F.col("v"))).alias(f"q{i}") for i, p in enumerate(percents)]
+    return running.groupBy("g").agg(*picks).select(f"g.{group}", *[f"q{i}" for i in range(len(percents))])
+
+
 def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float], accuracy: int = DEFAULT_ACCURACY) -> list:
     """Aggregate expressions of approximate quantiles of ``column``, one per probability."""
     arr = F.percentile_approx(F.col(column), list(probabilities), accuracy)

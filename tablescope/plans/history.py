@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.dates import parse_date, utc_date
@@ -21,6 +21,7 @@ from tablescope.operators import terms, versions as V
 from tablescope.plans import duckdb_sql as dq
 from tablescope.plans.trials import COMPLETED, DIABETES_KEYWORDS, TOP_TERMS
 from tablescope.sources.tables import FEED_FIELDS, export_files, trial_exports
+from tablescope.storage import stored
 
 # Statuses of trials that have not finished.
 ACTIVE_STATUSES = ["RECRUITING", "ACTIVE_NOT_RECRUITING", "NOT_YET_RECRUITING", "ENROLLING_BY_INVITATION"]
@@ -183,6 +184,34 @@ def registrations_per_year(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def completion_date_slippage(spark: SparkSession, base: str) -> DataFrame:
+    """How far each trial's completion date moved from its first to its newest version that has one."""
+    vers = _versions(spark, base, ["completion_date"]).withColumn("done", parse_date("completion_date")).where("done IS NOT NULL")
+    steps = vers.withColumn("before", F.lag("done").over(V.version_window()))
+    order = V.order_key(steps)
+    out = steps.groupBy("trial_id").agg(
+        F.min_by("done", order).alias("first_completion"), F.max_by("done", order).alias("last_completion"),
+        F.count_if(F.col("done") != F.col("before")).alias("moves"), F.count(F.lit(1)).alias("dated"),
+    )
+    return out.where("dated >= 2").drop("dated").withColumn("slip_days", F.date_diff("last_completion", "first_completion"))
+
+
+def trials_running_per_month(spark: SparkSession, base: str) -> DataFrame:
+    """Trials that run, start and complete in each calendar month, by their newest version."""
+    cur = _latest(spark, base, ["start_date", "completion_date"])
+    dates = cur.select(parse_date("start_date").alias("start"), parse_date("completion_date").alias("done")).where("done >= start")
+    ends = F.array(F.struct(F.col("start").alias("day"), F.lit(1).alias("starts"), F.lit(0).alias("completes")),
+                   F.struct(F.col("done").alias("day"), F.lit(0).alias("starts"), F.lit(1).alias("completes")))
+    events = dates.select(F.explode(ends).alias("e")).groupBy(F.trunc("e.day", "month").alias("month"))
+    events = stored(events.agg(F.sum("e.starts").alias("starting_trials"), F.sum("e.completes").alias("completing_trials")), "months")
+    months = events.agg(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH")).alias("all"))
+    months = months.select(F.explode("all").alias("month")).join(events, "month", "left").na.fill(0)
+    # One task adds the months up: the years 1901 to 9999 have fewer than 100,000.
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum(F.col("starting_trials") - F.col("completing_trials")).over(upto) + F.col("completing_trials")
+    return months.select("month", running.alias("running_trials"), "starting_trials", "completing_trials").where("running_trials > 0")
+
+
 def late_export_files(spark: SparkSession, base: str) -> DataFrame:
     """Files that landed after a file exported later than them, with how many overtook them."""
     return overtaken_files(export_files(spark, base))
@@ -323,3 +352,24 @@ FROM export_files f JOIN export_files g
   ON g.export_id <> f.export_id AND g.exported_at > f.exported_at AND g.received_at < f.received_at
 GROUP BY 1, 2, 3
 """
+
+COMPLETION_DATE_SLIPPAGE_SQL = f"""
+WITH {dq.latest_versions_cte(['completion_date'])},
+d AS (SELECT *, {dq.date_rule('completion_date')} AS done FROM ranked WHERE {dq.date_rule('completion_date')} IS NOT NULL),
+s AS (SELECT trial_id, done, lag(done) OVER w AS before, first_value(done) OVER w AS first_completion, lead(1) OVER w IS NULL AS is_last
+      FROM d WINDOW w AS (PARTITION BY trial_id ORDER BY rn DESC))
+SELECT trial_id, min(first_completion) AS first_completion, max(done) FILTER (is_last) AS last_completion,
+       count_if(done <> before) AS moves,
+       CAST(date_diff('day', min(first_completion), max(done) FILTER (is_last)) AS INTEGER) AS slip_days
+FROM s GROUP BY trial_id HAVING count(*) >= 2
+"""
+
+TRIALS_RUNNING_PER_MONTH_SQL = f"""
+WITH {dq.latest_versions_cte(['start_date', 'completion_date'])},
+d AS (SELECT {dq.date_rule('start_date')} AS s, {dq.date_rule('completion_date')} AS c FROM latest),
+m AS (SELECT s, c, CAST(unnest(generate_series(date_trunc('month', s), date_trunc('month', c), INTERVAL 1 MONTH)) AS DATE) AS month
+      FROM d WHERE c >= s)
+SELECT month, count(*) AS running_trials, count_if(date_trunc('month', s) = month) AS starting_trials,
+       count_if(date_trunc('month', c) = month) AS completing_trials
+FROM m GROUP BY month
+"""

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tablescope.plans import feed, history, profiling, quality, trials
+from tablescope.plans.analysis_run import all_records
+from tablescope.plans.master import build_master
 from tablescope.sources import registry
 from tablescope.sources.tables import code_lists, export_files, registry_lines, trial_exports
 
@@ -22,11 +24,13 @@ PUBLISHED = {
 def publish(spark: SparkSession, base: str, out_dir: str) -> None:
     """Writes all published tables of the folder ``base`` under ``out_dir``; running it again replaces them.
 
-    ``valid_codes`` and ``invalid_codes`` split the export records by the code lists.  ``text_exports`` holds
+    ``master_trials`` covers parsed and text exports, and ``unidentified_versions`` counts the records without a
+    trial id that it leaves out.  ``valid_codes`` and ``invalid_codes`` split the export records by the code lists.  ``text_exports`` holds
     the records, quarantined records and rejected files of exports that landed as text.
     """
     tables = {name: job(spark, base) for name, job in PUBLISHED.items()}
     tables["valid_codes"], tables["invalid_codes"] = quality.split_by_codes(trial_exports(spark, base), code_lists(spark, base))
+    tables["master_trials"], tables["unidentified_versions"] = build_master(all_records(spark, base), export_files(spark, base))
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
     registry.write_load(registry.load(registry_lines(spark, base), export_files(spark, base)), f"{out_dir.rstrip('/')}/text_exports")

@@ -10,14 +10,16 @@ the test-suite compares each job with its statement.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions.dates import months_between_dates, parse_date
 from tablescope.functions.text import collapse_whitespace, is_missing, is_present, parse_count, trial_id
 from tablescope.operators import analyses, quantiles, terms
+from tablescope.operators.versions import distinct_records
 from tablescope.plans import duckdb_sql as dq
 from tablescope.sources.tables import trial_exports
+from tablescope.storage import stored
 
 # Fields the four analyses need; a record missing all of them is useless to them.
 REQUIRED_TEXT_FIELDS = ["study_type", "conditions", "study_status"]
@@ -32,6 +34,8 @@ DIABETES_KEYWORDS = ["Diabetes", "diabetes"]
 COMPLETED = "COMPLETED"
 # Keywords of the cancer trend, matched ignoring case.
 CANCER_KEYWORDS = ["cancer", "carcinoma", "melanoma"]
+# A trial id as the registry issues it.
+WELL_FORMED_ID = r"^TRX[0-9]{8}\z"
 # Categorical fields whose values are counted.
 CATEGORY_FIELDS = ["study_type", "study_status", "funder_type"]
 
@@ -332,6 +336,50 @@ def duplicate_titles(spark: SparkSession, base: str) -> DataFrame:
     return out.where(F.col("trials") >= 2)
 
 
+def condition_term_normalisation(spark: SparkSession, base: str) -> DataFrame:
+    """Each condition term with its occurrences and the most frequent of its spellings.
+
+    Spellings are the same term when they differ only in white space and letter case; ties go to the
+    smallest in code-point order.
+    """
+    found = terms.explode_terms(trial_exports(spark, base), "conditions", out="condition")
+    counts = terms.term_counts(found, "condition", "occurrences")
+    counts = counts.withColumn("term_key", F.lower(F.trim(F.regexp_replace("condition", r"\p{IsWhite_Space}+", " ")))).where("term_key <> ''")
+    preferred = F.min(F.struct(-F.col("occurrences"), F.col("condition").alias("spelling"))).over(Window.partitionBy("term_key"))
+    return counts.select("condition", "occurrences", preferred.spelling.alias("normalised_condition"))
+
+
+def enrollment_outliers(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Records whose enrollment lies more than ``k`` quartile ranges outside the quartiles of their study type."""
+    df = trial_exports(spark, base).select("nct_number", "export_id", "row_no", "study_type", parse_count("enrollment").alias("enrollment"))
+    df = df.where(F.col("enrollment").isNotNull())
+    # Stored, so that the join knows how small the table of quartiles is.
+    quartiles = stored(quantiles.exact_quantiles_by(df, "study_type", "enrollment", [25, 75]).toDF("type", "q25", "q75"), "quartiles")
+    margin = k * (F.col("q75") - F.col("q25"))
+    far = (F.col("enrollment") < F.col("q25") - margin) | (F.col("enrollment") > F.col("q75") + margin)
+    return df.join(quartiles, F.col("study_type").eqNullSafe(F.col("type")) & far).drop("type")
+
+
+def resolve_malformed_trial_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Records with a malformed trial id and the trial that they belong to, if only one is possible.
+
+    Possible are well-formed ids that begin with the malformed one and occur with the same title and sponsor;
+    an unknown title or sponsor equals none.
+    """
+    same = ["study_title", "sponsor"]
+    rows = trial_exports(spark, base).select("nct_number", "export_id", "row_no", *same, trial_id("nct_number").alias("id"))
+    good = F.coalesce(F.col("id").rlike(WELL_FORMED_ID), F.lit(False))
+    malformed = distinct_records(rows.where(~good))
+    # Only ids that share title and sponsor with a malformed one are spread over their beginnings.
+    known = rows.where(good).join(malformed.select(*same), same, "left_semi").select(*same, "id").distinct()
+    begins = known.select(*same, "id", F.explode(F.sequence(F.lit(0), F.length("id") - 1)).alias("n"))
+    begins = begins.groupBy(*same, F.substring("id", F.lit(1), F.col("n")).alias("begin"))
+    matches = begins.agg(F.count(F.lit(1)).alias("found"), F.min("id").alias("first"))
+    out = malformed.join(matches.withColumnRenamed("begin", "id"), [*same, "id"], "left")
+    return out.select("nct_number", "export_id", "row_no", F.coalesce("found", F.lit(0)).alias("candidates"),
+                      F.when(F.col("found") == 1, F.col("first")).alias("resolved_trial_id"))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 _SD = dq.date_rule("start_date")
@@ -481,3 +529,28 @@ SELECT lower(regexp_replace(regexp_replace(study_title, '[ \\t\\r\\n]+', ' ', 'g
        count(DISTINCT {dq.trial_id()}) AS trials
 FROM trial_exports GROUP BY 1 HAVING count(DISTINCT {dq.trial_id()}) >= 2
 """
+CONDITION_TERM_NORMALISATION_SQL = f"""
+WITH t AS (SELECT unnest({dq.terms('conditions')}) AS condition FROM trial_exports),
+c AS (SELECT condition, count(*) AS occurrences,
+             lower(trim(regexp_replace(condition, '[\\t-\\r \\x{{85}}\\x{{A0}}\\x{{1680}}\\x{{2000}}-\\x{{200A}}\\x{{2028}}\\x{{2029}}\\x{{202F}}\\x{{205F}}\\x{{3000}}]+', ' ', 'g'), ' ')) AS k
+      FROM t GROUP BY condition)
+SELECT condition, occurrences, first_value(condition) OVER (PARTITION BY k ORDER BY occurrences DESC, condition) AS normalised_condition
+FROM c WHERE k <> ''
+"""
+ENROLLMENT_OUTLIERS_SQL = f"""
+WITH e AS (SELECT nct_number, export_id, row_no, study_type, {_ENROLL} AS enrollment FROM trial_exports),
+r AS (SELECT *, count(*) OVER (PARTITION BY study_type ORDER BY enrollment) AS upto, count(*) OVER (PARTITION BY study_type) AS n
+      FROM e WHERE enrollment IS NOT NULL),
+q AS (SELECT study_type AS t, min(enrollment) FILTER (upto >= 0.25 * n) AS q25, min(enrollment) FILTER (upto >= 0.75 * n) AS q75
+      FROM r GROUP BY study_type)
+SELECT nct_number, export_id, row_no, study_type, enrollment, q25, q75 FROM r JOIN q ON study_type IS NOT DISTINCT FROM t
+WHERE enrollment < q25 - 3 * (q75 - q25) OR enrollment > q75 + 3 * (q75 - q25)
+"""
+RESOLVE_MALFORMED_TRIAL_IDS_SQL = f"""
+WITH r AS (SELECT DISTINCT nct_number, export_id, row_no, study_title, sponsor, {dq.trial_id()} AS id,
+                  coalesce(regexp_full_match({dq.trial_id()}, 'TRX[0-9]{{8}}'), false) AS good FROM trial_exports)
+SELECT b.nct_number, b.export_id, b.row_no, count(DISTINCT g.id) AS candidates,
+       CASE WHEN count(DISTINCT g.id) = 1 THEN min(g.id) END AS resolved_trial_id
+FROM r b LEFT JOIN r g ON g.good AND g.study_title = b.study_title AND g.sponsor = b.sponsor AND starts_with(g.id, b.id)
+WHERE NOT b.good GROUP BY b.nct_number, b.export_id, b.row_no
+"""

@@ -5,39 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.sources.tables import EXPORT_FIELDS, EXPORT_HEADER, table_path
+from tablescope.sources import registry
+from tablescope.sources.tables import EXPORT_FIELDS, table_path
+from tablescope.storage import stored
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files of a path that are not empty, numbered from 1 by time and name: ``export_id, file, modified``."""
+    found = spark.read.format("binaryFile").load(path)
+    found = found.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified"))
+    by_time = Window.orderBy("modified", "file")  # one row a file
+    return found.select(F.row_number().over(by_time).cast("bigint").alias("export_id"), "file", "modified")
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The physical lines of text files: ``file, line``."""
-    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
+    """The physical lines of text files: ``file, line_no, line``.  ``line_no`` starts at 1 and rises, with gaps.
+
+    Spark reads a large file in several parts.  A line's number is the byte at which its part starts plus its
+    place in the part, so it rises over the whole file although no task sees all of it.
+    """
+    meta = {"file": "file_path", "start": "file_block_start"}
+    lines = spark.read.text(path, lineSep="\n").select(
+        *[F.col(f"_metadata.{field}").alias(name) for name, field in meta.items()],
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    lines = stored(lines, "csv_lines")
+    parts = lines.groupBy(*meta).agg(F.min("id").alias("first"))
+    # The line that begins exactly where a later part starts belongs to the part before.
+    later = F.when(F.col("start") > 0, 1).otherwise(0)
+    return lines.join(parts, [*meta]).select("file", (F.col("start") + later + F.col("id") - F.col("first") + 1).alias("line_no"), "line")
 
 
-def read_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-    """The records of CSV files with the export header, all fields as strings, and each record's ``file``.
+def load_csv(spark: SparkSession, path: str) -> tuple[registry.RegistryLoad, DataFrame]:
+    """The records of CSV files, what was quarantined or rejected, and the list of files.
 
-    Reading fails if a header has other names.  Quoted fields may hold line breaks; where none do,
-    ``multi_line=False`` lets Spark split large files over many tasks.
+    Files may start with a byte order mark and end their lines with LF or CRLF; line breaks inside quoted
+    fields stay as they are.
     """
-    schema = ", ".join(f"`{name}` string" for name in EXPORT_HEADER)
-    rows = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, multiLine=multi_line, escape='"')
-    fields = [F.col(name).alias(field) for name, field in zip(EXPORT_HEADER, EXPORT_FIELDS)]
-    return rows.select(F.col("_metadata.file_path").alias("file"),
-                       F.col("_metadata.file_modification_time").alias("modified"), *fields)
+    files = stored(read_files(spark, path), "csv_files")
+    lines = read_lines(spark, path).join(files.select("file", "export_id"), "file").drop("file")
+    return registry.load(lines, files.withColumn("landing", F.lit("text")), keep_inner_breaks=True), files
 
 
-def import_csv(spark: SparkSession, path: str, base: str, multi_line: bool = True) -> None:
+def import_csv(spark: SparkSession, path: str, base: str) -> None:
     """Writes CSV exports into the folder ``base`` as the tables ``trial_exports`` and ``export_files``.
 
-    Files are numbered from 1 by time and path; a file counts as exported and received when it was last
-    modified.  ``row_no`` rises in file order, with gaps.  Existing tables are not overwritten.
+    A file counts as exported and received when it was last modified.  Broken records go to the table
+    ``quarantined_records``, files without the export header to ``rejected_files``.  Existing tables are not
+    overwritten.
     """
-    rows = read_csv(spark, path, multi_line)
-    by_time = Window.orderBy("modified", "file")  # one row a file
-    files = rows.select("file", "modified").distinct().withColumn("export_id", F.row_number().over(by_time).cast("bigint"))
-    numbered = rows.withColumn("row_no", F.monotonically_increasing_id() + 1)
-    records = numbered.join(files.select("file", "export_id"), "file")
-    records.select("nct_number", "export_id", "row_no", *EXPORT_FIELDS[1:]).write.parquet(table_path(base, "trial_exports"))
-    manifest = files.select("export_id", F.col("modified").alias("exported_at"), F.col("modified").alias("received_at"),
-                            F.lit("parsed").alias("landing"), F.lit(None).cast("bigint").alias("declared_rows"))
-    manifest.write.parquet(table_path(base, "export_files"))
+    result, files = load_csv(spark, path)
+    records = result.records.withColumnRenamed("record_no", "row_no").select("nct_number", "export_id", "row_no", *EXPORT_FIELDS[1:])
+    manifest = files.select("export_id", F.col("file").alias("file_name"), F.col("modified").alias("exported_at"),
+                            F.col("modified").alias("received_at"), F.lit("parsed").alias("landing"),
+                            F.lit(None).cast("bigint").alias("declared_rows"))
+    names = files.select("export_id", "file")
+    tables = {"trial_exports": records, "export_files": manifest, "quarantined_records": result.quarantine.join(names, "export_id"),
+              "rejected_files": result.rejected_files.join(names, "export_id")}
+    for name, table in tables.items():
+        table.write.parquet(table_path(base, name))

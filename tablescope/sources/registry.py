@@ -49,9 +49,13 @@ def text_landed_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(text_files, "export_id", "left_semi")
 
 
-def _clean_lines(lines: DataFrame) -> DataFrame:
-    no_cr = F.regexp_replace("line", "\r$", "")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(no_cr, "^" + BOM, "")).otherwise(no_cr)
+def _without_cr(text: Column | str) -> Column:
+    return F.regexp_replace(text, r"\r\z", "")
+
+
+def _clean_lines(lines: DataFrame, keep_inner_breaks: bool) -> DataFrame:
+    line = F.col("line") if keep_inner_breaks else _without_cr("line")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(line, "^" + BOM, "")).otherwise(line)
     return lines.select("export_id", "line_no", text.alias("text"))
 
 
@@ -81,14 +85,18 @@ def _quote_states(lines: DataFrame) -> DataFrame:
                     F.when(F.col("in_start"), F.col("from_inside")).otherwise(F.col("from_outside")).alias("in_end"))
 
 
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, keep_inner_breaks: bool = False) -> DataFrame:
     """CSV records of each file: ``export_id, start_line, record_index, text, closed``.
 
     ``record_index`` counts records from 0 in file order; ``closed`` is false for a record that is still
-    inside quotes when its file ends, whose ``text`` is its first line.
+    inside quotes when its file ends, whose ``text`` is its first line.  A carriage return at the end of a
+    line goes; with ``keep_inner_breaks`` it stays where the line ends inside a quoted field.
     """
+    d = _quote_states(_clean_lines(lines, keep_inner_breaks))
+    if keep_inner_breaks:
+        d = d.withColumn("text", F.when(F.col("in_end"), F.col("text")).otherwise(_without_cr("text")))
     # Stored: several steps below read these lines.
-    d = stored(_quote_states(_clean_lines(lines)), "export_lines")
+    d = stored(d, "export_lines")
     opens = ~F.col("in_start") & F.col("in_end")
     left_open = d.groupBy("export_id").agg(
         F.max_by("in_end", "line_no").alias("open"), F.max(F.when(opens, F.col("line_no"))).alias("open_line")
@@ -138,9 +146,9 @@ def parse_fields(recs: DataFrame) -> DataFrame:
     )
 
 
-def load(lines: DataFrame, files: DataFrame) -> RegistryLoad:
+def load(lines: DataFrame, files: DataFrame, keep_inner_breaks: bool = False) -> RegistryLoad:
     """Parse text-landed export files into accepted records, quarantined records, rejected files and all files read."""
-    recs = parse_fields(records(text_landed_lines(lines, files)))
+    recs = parse_fields(records(text_landed_lines(lines, files), keep_inner_breaks))
     header_ok = (
         F.col("closed")
         & (F.col("n_fields") == F.lit(len(EXPORT_HEADER)))

@@ -28,6 +28,8 @@ CASES = [
     (h.diabetes_trials_by_year_current, h.DIABETES_TRIALS_BY_YEAR_CURRENT_SQL, True),
     (h.top_conditions_current, h.TOP_CONDITIONS_CURRENT_SQL, True),
     (h.registrations_per_year, h.REGISTRATIONS_PER_YEAR_SQL, False),
+    (h.completion_date_slippage, h.COMPLETION_DATE_SLIPPAGE_SQL, False),
+    (h.trials_running_per_month, h.TRIALS_RUNNING_PER_MONTH_SQL, False),
     (h.late_export_files, h.LATE_EXPORT_FILES_SQL, False),
 ]
 

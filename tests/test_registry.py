@@ -149,14 +149,36 @@ def test_csv_files_become_tables(spark, tmp_path):
     from tablescope.plans import history, trials
     from tablescope.sources import csv_files
 
-    # Made-up records with a quoted comma, a line break, doubled quotes and a bare quote.
-    rows = [["TRX00000001", 'A, "b"\nc', *[""] * 16], ["TRX00000002", "plain", *[""] * 16]]
+    # Made-up files: a quoted comma, line breaks of both kinds, doubled and bare quotes, a byte order mark,
+    # another header and a record cut off.
+    empty = "," * 16
+    header = ",".join(EXPORT_HEADER)
+    lines = ['TRX00000001,"A, ""b""\r\nc"' + empty, "", 'TRX00000002,The "big" trial' + empty, 'TRX00000003,"cut', "off"]
+    texts = {"a": "\ufeff" + "\r\n".join([header, *lines]), "b": "\n".join([header, *lines[:3]]), "c": "NCT Number\nTRX00000004"}
     (tmp_path / "in").mkdir()
-    with open(tmp_path / "in" / "a.csv", "w", newline="") as f:
-        csv.writer(f).writerows([EXPORT_HEADER, *rows])
-        f.write('TRX00000003,The "big" trial' + "," * 16 + "\n")
-    csv_files.import_csv(spark, str(tmp_path / "in"), str(tmp_path / "tables"))
-    got = {r.nct_number: r.study_title for r in trials.trial_exports(spark, str(tmp_path / "tables")).collect()}
-    assert got == {"TRX00000001": 'A, "b"\nc', "TRX00000002": "plain", "TRX00000003": 'The "big" trial'}
-    assert history.current_trials_merge(spark, str(tmp_path / "tables")).count() == 3
-    assert csv_files.read_lines(spark, str(tmp_path / "in")).count() == 5
+    for name, text in texts.items():
+        (tmp_path / "in" / f"{name}.csv").write_bytes(text.encode())
+    tables = str(tmp_path / "tables")
+    csv_files.import_csv(spark, str(tmp_path / "in"), tables)
+    got = [(r.row_no, r.nct_number, r.study_title) for r in trials.trial_exports(spark, tables).collect()]
+    assert sorted(got) == [(1, "TRX00000001", 'A, "b"\r\nc')] * 2 + [(2, "TRX00000002", 'The "big" trial')] * 2
+    assert history.current_trials_merge(spark, tables).count() == 2
+    bad = spark.read.parquet(f"{tables}/quarantined_records.parquet").collect()
+    assert [(r.record_no, r.file[-5:], r.reason) for r in bad] == [(3, "a.csv", "unclosed quote at end of file")]
+    rejected = spark.read.parquet(f"{tables}/rejected_files.parquet").collect()
+    assert {(r.file[-5:], r.reason) for r in rejected} == {("c.csv", "header mismatch")}
+
+
+def test_lines_keep_their_order_when_a_file_is_read_in_parts(spark, tmp_path):
+    from tablescope.sources import csv_files
+
+    lines = [str(i) * (i % 4) for i in range(3000)]
+    (tmp_path / "lines.txt").write_text("\n".join(lines))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "501")
+    try:
+        got = csv_files.read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len({r.line_no for r in got}) == len(got)
+    assert [r.line for r in sorted(got, key=lambda r: r.line_no)] == lines and min(r.line_no for r in got) == 1

@@ -37,6 +37,9 @@ CASES = [
     (t.condition_case_variants, t.CONDITION_CASE_VARIANTS_SQL, False),
     (t.condition_cooccurrence, t.CONDITION_COOCCURRENCE_SQL, False),
     (t.duplicate_titles, t.DUPLICATE_TITLES_SQL, False),
+    (t.condition_term_normalisation, t.CONDITION_TERM_NORMALISATION_SQL, False),
+    (t.enrollment_outliers, t.ENROLLMENT_OUTLIERS_SQL, False),
+    (t.resolve_malformed_trial_ids, t.RESOLVE_MALFORMED_TRIAL_IDS_SQL, False),
 ]
 
 
