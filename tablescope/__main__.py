@@ -54,6 +54,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data", required=True, help="folder holding the tables")
     run.add_argument("--out", required=True, help="where to write the result")
     run.add_argument("--format", default="parquet")
+    run.add_argument("--state", help="folder in which a streaming job keeps its place between runs")
     args = parser.parse_args(argv)
     available = jobs()
     if args.command == "list":
@@ -69,7 +70,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}")
     spark = SparkSession.builder.appName(f"tablescope-{args.job}").getOrCreate()
-    available[args.job](spark, args.data).write.mode("overwrite").format(args.format).save(args.out)
+    state = {"state_dir": args.state} if args.state else {}
+    available[args.job](spark, args.data, **state).write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

@@ -89,12 +89,12 @@ def fit_and_predict(exports: DataFrame, codes: DataFrame) -> ImputerResult:
     )
     model = _pipeline().fit(labelled)
     predicted = IndexToString(inputCol="prediction", outputCol="predicted_study_type", labels=_labels_of(model)).transform(
-        model.transform(unlabelled.withColumn("study_type", F.lit(None).cast("string")))
+        model.transform(unlabelled.withColumns({"raw_study_type": F.col("study_type"), "study_type": F.lit(None).cast("string")}))
     )
-    out = predicted.select("nct_number", "export_id", "row_no", "predicted_study_type")
+    out = predicted.select("nct_number", "export_id", "row_no", F.col("raw_study_type").alias("study_type"), "predicted_study_type")
     return ImputerResult(out, accuracy)
 
 
 def study_type_imputer(spark: SparkSession, base: str) -> DataFrame:
     """Predicted study type of each distinct record whose study type is missing or not allowed."""
-    return fit_and_predict(trial_exports(spark, base), code_lists(spark, base)).predictions
+    return fit_and_predict(trial_exports(spark, base), code_lists(spark, base)).predictions.drop("study_type")

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from tablescope.plans import feed, history, profiling, quality, trials
 from tablescope.plans.analysis_run import all_records
+from tablescope.plans.imputer import fit_and_predict
 from tablescope.plans.master import build_master
 from tablescope.sources import registry
 from tablescope.sources.tables import code_lists, export_files, registry_lines, trial_exports
@@ -31,6 +32,7 @@ def publish(spark: SparkSession, base: str, out_dir: str) -> None:
     tables = {name: job(spark, base) for name, job in PUBLISHED.items()}
     tables["valid_codes"], tables["invalid_codes"] = quality.split_by_codes(trial_exports(spark, base), code_lists(spark, base))
     tables["master_trials"], tables["unidentified_versions"] = build_master(all_records(spark, base), export_files(spark, base))
+    tables["predicted_study_types"], tables["prediction_accuracy"] = fit_and_predict(trial_exports(spark, base), code_lists(spark, base))
     for name, table in tables.items():
         table.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/{name}")
     registry.write_load(registry.load(registry_lines(spark, base), export_files(spark, base)), f"{out_dir.rstrip('/')}/text_exports")

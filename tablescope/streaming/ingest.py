@@ -74,8 +74,11 @@ def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
         return spark.createDataFrame([], "export_id long, record_no long, " + ", ".join(f"{c} string" for c in EXPORT_FIELDS))
 
 
-def stream_export_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Records of the text-landed export files, ingested file by file as a stream."""
-    out_dir = new_run_dir(spark, "stream_export_ingest")
+def stream_export_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
+    """Records of the text-landed export files, ingested file by file as a stream.
+
+    With ``state_dir``, a later call with the same folder goes on where this one stopped.
+    """
+    out_dir = state_dir or new_run_dir(spark, "stream_export_ingest")
     run_ingest(spark, read_manifest_stream(spark, base), lambda: registry_lines(spark, base), out_dir)
     return ingested_records(spark, out_dir)

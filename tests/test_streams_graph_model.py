@@ -155,3 +155,18 @@ def test_answers_equal_the_single_queries(spark, sf01):
     counts = {r.question: r.contributed_rows for r in found}
     singles = (trials.study_type_coverage, trials.condition_term_count, trials.duration_coverage, trials.diabetes_trial_count)
     assert counts == {i: job(spark, sf01).first()[0] for i, job in enumerate(singles, 1)}
+
+
+def test_snapshots_of_the_logs_change_nothing(spark, sf01, tmp_path, monkeypatch):
+    from tablescope.sources.tables import trial_updates
+
+    monkeypatch.setattr(feed_stream, "COMPACT_EVERY", 2)
+    updates = trial_updates(spark, sf01)
+    updates.repartition(5).write.parquet(str(tmp_path / "trial_updates.parquet"))
+    state = str(tmp_path / "state")
+    found = feed_stream.run_current_trials(spark, feed_stream.read_feed_stream(spark, str(tmp_path)), state, with_diabetes=True)
+    assert found.lastProgress is not None and (tmp_path / "state" / "years_before" / "4").exists()
+    assert_same(feed_stream.current_trials_table(spark, state), sf01, feed_stream.STREAM_CURRENT_TRIALS_SQL)
+    assert_same(feed_stream.diabetes_by_year_table(spark, state), sf01, feed_stream.STREAM_DIABETES_BY_YEAR_SQL)
+    again = feed_stream.stream_current_trials(spark, str(tmp_path), state_dir=state)
+    assert_same(again, sf01, feed_stream.STREAM_CURRENT_TRIALS_SQL)

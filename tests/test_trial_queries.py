@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+import statistics
+
 import pytest
 
 from tablescope.plans import trials as t
@@ -48,3 +51,30 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql, ordered):
     base = request.getfixturevalue(folder)
     assert_same(job(spark, base), base, sql, ordered=ordered)
+
+
+def quartiles(values) -> list:
+    """The smallest values that a quarter, half and three quarters of the values do not exceed."""
+    ranked = sorted(values)
+    return [ranked[math.ceil(p * len(ranked)) - 1] for p in (0.25, 0.5, 0.75)]
+
+
+def test_duration_summary_has_the_right_figures(spark, sf01):
+    months = [r.duration_months for r in t.trial_durations(spark, sf01).collect()]
+    want = [len(months), statistics.mean(months), statistics.stdev(months), min(months), *quartiles(months), max(months)]
+    assert list(t.duration_summary(spark, sf01).first()) == pytest.approx(want)
+
+
+def test_enrollment_quartiles_have_the_right_figures(spark, sf01):
+    groups = {}
+    for kind, n in t.trial_exports(spark, sf01).select("study_type", t.parse_count("enrollment")).collect():
+        if n is not None:
+            groups.setdefault(kind, []).append(n)
+    got = {r.study_type: list(r)[1:] for r in t.enrollment_quartiles_by_type(spark, sf01).collect()}
+    assert {kind: found[0] for kind, found in got.items()} == {kind: len(ns) for kind, ns in groups.items()}
+    for kind, ns in groups.items():
+        ranked = sorted(ns)
+        for p, value in zip((0.25, 0.5, 0.75), got[kind][1:]):
+            place = math.ceil(p * len(ns)) - 1
+            # The quartiles are approximate: by one place at most for so few values.
+            assert ranked[max(place - 1, 0)] <= value <= ranked[min(place + 1, len(ns) - 1)]
