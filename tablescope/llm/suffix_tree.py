@@ -3,6 +3,8 @@
 The tree's states are byte contexts of up to five bytes.  A context becomes a state only if what
 follows it differs enough from what follows its own suffix.  Each state's next-byte distribution is
 smoothed with that of its suffix, and a byte is scored by the longest state that its past ends with.
+A gram is a byte with the context before it.  All grams of the texts get their cost in a table, which is
+dealt to tasks by the last bytes of the context, so a state and the states below it meet in one task.
 
 A text is read as tokens, maximal runs without white space, each followed by one space, and an end
 sign after the last.  A second score of the same tokens takes them one by one, by their frequency.
@@ -19,14 +21,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.llm.byte_arrays import (
-    ContextCosts, KeyIndex, byte_grams, low_bytes, sums_by_text, text_chunks, word_hashes,
+    KeyIndex, byte_grams, low_bytes, mix, sums_by_text, text_chunks, word_hashes,
 )
 from tablescope.sources.tables import table_path
 from tablescope.storage import stored
 
 ORDER = 5  # bytes of the longest context
+SHORT = 2  # bytes of the longest context whose grams fit into one task, whatever the texts
+GROUP = 1 << 11  # grams that are given their costs together, about
 #: Tokens and grams this frequent are sent to all executors: at most as many as the inverse.
-FREQUENT = 2.0**-21
+FREQUENT = 2.0**-23
 DIVERGENCE = 40.0  # what a state must save against its suffix over the corpus, in nats
 SMOOTHING = 50.0  # bytes' worth of the suffix's distribution in each state's own
 _END = 10
@@ -74,11 +78,13 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first, last, data, offsets in text_chunks(batch.column(1)):
             tokens, owner, data, ends = _read(data, offsets)
             grams = byte_grams(data, ends, ORDER)
-            grams_owner = np.repeat(np.arange(last - first), np.diff(ends))
-            for kind, keys, of in ((0, tokens, owner), (1, grams[learn[first:last][grams_owner]], None)):
-                keys, at, n_all = np.unique(keys, return_inverse=True, return_counts=True)
-                n = np.bincount(at, learn[first:last][of], len(keys)) if kind == 0 else n_all
-                held[kind].append((keys, n, n_all))
+            keys, at, n_all = np.unique(tokens, return_inverse=True, return_counts=True)
+            held[0].append((keys, np.bincount(at, learn[first:last][owner], len(keys)), n_all))
+            learned = np.repeat(learn[first:last], np.diff(ends))
+            for part, share in ((grams[learned], 1), (grams[~learned], 0)):
+                keys, n_all = np.unique(part, return_counts=True)
+                held[1].append((keys, n_all * share, n_all))
+            for kind in held:
                 if sum(len(x[0]) for x in held[kind]) > _MERGE_AT:
                     yield _grouped(held[kind], kind)
                     held[kind] = []
@@ -87,34 +93,62 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield _grouped(parts, kind)
 
 
-def suffix_tree(grams: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """States of the tree as levels of ``ContextCosts``, costs in nats, from frequent grams of each length and their counts."""
-    levels, worth, shorter_keys, shorter_p, shorter_n = [], [], np.zeros(1, np.uint64), np.full(1, 1 / 256), np.zeros(1)
-    for order, (keys, n) in enumerate(grams):
-        by_key = np.argsort(keys)
-        keys, n = keys[by_key], n[by_key]
+def gram_costs(grams: np.ndarray, n: np.ndarray, orders: range, below: tuple[np.ndarray, np.ndarray],
+               needed: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray]]:
+    """The cost in nats of each gram by its longest state with a length in ``orders``, or NaN without one.
+
+    ``below`` has the sorted grams one byte shorter than the first order's and their probabilities; the same
+    is returned for the last order.  ``needed`` are contexts of the last order that longer states end with.
+    """
+    levels = []
+    for order in orders:
+        keys, at = np.unique(low_bytes(grams, order + 1), return_inverse=True)
+        count = np.bincount(at, n, len(keys))
         contexts, parent = np.unique(keys >> np.uint64(8), return_inverse=True)
-        listed = np.bincount(parent, n, len(contexts))
-        total = np.maximum(listed, shorter_n[np.searchsorted(shorter_keys, contexts)])  # with what follows it too rarely
-        left = total - listed + SMOOTHING
-        shorter = shorter_p[np.searchsorted(shorter_keys, low_bytes(keys, order))]
-        p = (n + left[parent] * shorter) / (total + SMOOTHING)[parent]
-        levels.append((keys, p, contexts, left / (total + SMOOTHING)))
-        worth.append((parent, np.bincount(parent, n * np.log(p / shorter), len(contexts)) >= DIVERGENCE))
-        shorter_keys, shorter_p, shorter_n = keys, p, n
-    out, needed = [], np.zeros(0, np.uint64)
-    for order in range(len(levels) - 1, -1, -1):
-        (keys, p, contexts, fall), (parent, own) = levels[order], worth[order]
+        shorter = below[1][np.searchsorted(below[0], low_bytes(keys, order))]
+        p = (count + SMOOTHING * shorter) / (np.bincount(parent, count, len(contexts)) + SMOOTHING)[parent]
+        own = np.bincount(parent, count * np.log(p / shorter), len(contexts)) >= DIVERGENCE
+        levels.append((order, at, p, contexts, parent, own))
+        below = keys, p
+    costs = np.full(len(grams), np.nan)
+    for order, at, p, contexts, parent, own in reversed(levels):
         state = own | np.isin(contexts, needed) | (order == 0)
-        out.append((keys[state[parent]], -np.log(p[state[parent]])[:, None], contexts[state], -np.log(fall[state])[:, None]))
-        needed = np.unique(low_bytes(contexts[state], order - 1)) if order else needed
-    return out[::-1]
+        put = np.isnan(costs) & state[parent][at]
+        costs[put] = -np.log(p[at[put]])
+        needed = low_bytes(contexts[state], max(order - 1, 0))
+    return costs, below
+
+
+def _tree_costs(grams: DataFrame) -> DataFrame:
+    """Costs of all counted grams (``key, n, n_all``): ``key``, its hash ``token``, ``n_all`` and ``cost``."""
+    spark = grams.sparkSession
+    last = F.col("key").bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    short = grams.groupBy(last.alias("key")).agg(F.sum("n").alias("n"), F.count("*").alias("grams")).toArrow()
+    keys, n = short.column("key").to_numpy().astype(np.uint64), short.column("n").to_numpy()
+    root, none = (np.zeros(1, np.uint64), np.full(1, 1 / 256)), np.zeros(0, np.uint64)
+    below = spark.sparkContext.broadcast(gram_costs(keys, n, range(SHORT + 1), root, none)[1])
+
+    def longer(group: pa.Table) -> pa.Table:
+        key = group.column("key").to_numpy().astype(np.uint64)
+        costs, _ = gram_costs(key, group.column("n").to_numpy(), range(SHORT + 1, ORDER + 1), below.value, none)
+        return pa.table({"key": group.column("key"), "token": mix(key).view(np.int64), "n_all": group.column("n_all"),
+                         "cost": pa.array(costs, mask=np.isnan(costs))})
+
+    groups = int(short.column("grams").to_numpy().sum()) // GROUP + 1
+    context = F.shiftright("key", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    costs = stored(grams.groupBy(F.pmod(F.xxhash64(context), F.lit(groups)).alias("group")).applyInArrow(
+        longer, "key long, token long, n_all long, cost double"), "gram_costs")
+    ends = F.shiftright("key", 8).bitwiseAND((1 << 8 * SHORT) - 1)
+    needed = costs.where("cost IS NOT NULL").select(ends.alias("key")).distinct().toArrow().column("key").to_numpy()
+    rest = pa.table({"last": keys.view(np.int64), "short_cost": gram_costs(keys, n, range(SHORT + 1), root, needed.astype(np.uint64))[0]})
+    rest = spark.createDataFrame(rest, "last long, short_cost double")
+    return costs.join(F.broadcast(rest), last == F.col("last")).select("key", "token", "n_all", F.coalesce("cost", "short_cost").alias("cost"))
 
 
 class _Scorer:
-    def __init__(self, levels: list[tuple], token: np.ndarray, n: np.ndarray):
-        self.tree = ContextCosts(levels, float(np.log(256))) if len(levels[0][0]) else None
-        self.tokens, self.n = KeyIndex(token), n
+    def __init__(self, gram: np.ndarray, cost: np.ndarray, token: np.ndarray, n: np.ndarray):
+        self.grams, self.costs = KeyIndex(gram), np.append(cost, 0)
+        self.tokens, self.n = KeyIndex(token), np.append(n, 0)
 
     def score(self, texts: pa.Array) -> pa.StructArray:
         names = ["n_tokens", "n_known", "frequency", "tree", "rest"]
@@ -124,24 +158,27 @@ class _Scorer:
             tokens, owner, data, ends = _read(data, offsets)
             at = self.tokens.find(tokens)
             hit = at >= 0
-            n = np.append(self.n, 0)[at]
-            costs = self.tree.of(byte_grams(data, ends, ORDER))[:, 0] if self.tree else np.full(len(data), np.log(256))
-            costs[ends[:-1]] = 0  # the space before the text
-            rest = np.append(0, np.cumsum(np.bincount(owner[~hit], minlength=texts_here))).astype(np.int32)
+            n = self.n[at]
+            grams = byte_grams(data, ends, ORDER)
+            at = self.grams.find(grams)
+            at[ends[:-1]] = len(self.costs) - 1  # the space before the text costs nothing
+            costs, rare = self.costs[at], np.flatnonzero(at < 0)
+            rest_owner = np.concatenate([owner[~hit], np.searchsorted(ends, rare, "right") - 1])
+            rest_keys = np.concatenate([tokens[~hit], mix(grams[rare])])[np.argsort(rest_owner, kind="stable")]
+            rest = np.append(0, np.cumsum(np.bincount(rest_owner, minlength=texts_here))).astype(np.int32)
             parts.append(pa.StructArray.from_arrays([
                 pa.array(np.bincount(owner, minlength=texts_here).astype(np.int64)),
                 pa.array(np.bincount(owner[hit], n[hit] > 0, texts_here).astype(np.int64)),
                 pa.array(np.bincount(owner[hit], np.log10(n[hit] + 1), texts_here)),
                 pa.array(sums_by_text(costs, ends) / -np.log(10)),
-                pa.ListArray.from_arrays(pa.array(rest), pa.array(tokens[~hit].view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(rest), pa.array(rest_keys.view(np.int64))),
             ], names))
         return pa.concat_arrays(parts)
 
 
 @lru_cache(maxsize=2)
-def _scorer(parts: tuple[tuple[bytes, bytes], ...]) -> _Scorer:
-    *grams, (token, n) = [(np.frombuffer(k, np.uint64), np.frombuffer(x, np.int64)) for k, x in parts]
-    return _Scorer(suffix_tree(grams), token, n)
+def _scorer(gram: bytes, cost: bytes, token: bytes, n: bytes) -> _Scorer:
+    return _Scorer(np.frombuffer(gram, np.uint64), np.frombuffer(cost), np.frombuffer(token, np.uint64), np.frombuffer(n, np.int64))
 
 
 def score_texts(rows: DataFrame, key: str, text: str, learn: Column) -> DataFrame:
@@ -153,7 +190,8 @@ def score_texts(rows: DataFrame, key: str, text: str, learn: Column) -> DataFram
     rows equal in it only sums would remain, so those are refused by giving each key one row with the
     scores of its texts added up.  With nothing to learn from, all bytes are alike.
 
-    Tokens rarer than ``FREQUENT`` meet their counts in a join, in which none of them has many rows.
+    Tokens and grams rarer than ``FREQUENT`` meet their counts and costs in a join, in which none of them has
+    many rows.
     """
     spark = rows.sparkSession
     rows = rows.select(F.col(key), F.coalesce(learn, F.lit(False)).alias("learn"), _framed(F.col(text)).alias("text"))
@@ -163,29 +201,30 @@ def score_texts(rows: DataFrame, key: str, text: str, learn: Column) -> DataFram
     ends = rows.agg(F.count_if("learn")).first()[0]
     total, known, total_all = tokens.agg(F.sum("n"), F.count_if(F.col("n") > 0), F.sum("n_all")).first()
     total, known = (total or 0) + ends, known + (ends > 0)
-    of_bytes = grams.agg(F.sum("n")).first()[0] or 0
-    frequent = tokens.where(F.col("n_all") >= FREQUENT * (total_all or 0)).select("key", "n")
-    by_order = [grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= FREQUENT * of_bytes) for k in range(ORDER + 1)]
-    found = [x.toArrow() for x in (*by_order, frequent)]
+    costs = stored(_tree_costs(grams), "tree_costs")
+    total_bytes = costs.agg(F.sum("n_all")).first()[0] or 0
+    frequent = tokens.where(F.col("n_all") >= FREQUENT * (total_all or 0)).select("key", "n").toArrow()
+    frequent_grams = costs.where(F.col("n_all") >= FREQUENT * total_bytes).select("key", "cost").toArrow()
     model = spark.sparkContext.broadcast(tuple(
-        tuple(x.column(c).to_numpy().astype(np.int64).tobytes() for c in ("key", "n")) for x in found))
+        x.column(c).to_numpy().tobytes() for x, c in ((frequent_grams, "key"), (frequent_grams, "cost"), (frequent, "key"), (frequent, "n"))))
 
     @F.arrow_udf("struct<n_tokens: long, n_known: long, frequency: double, tree: double, rest: array<long>>")
     def score(texts: pa.Array) -> pa.Array:
-        return _scorer(model.value).score(texts)
+        return _scorer(*model.value).score(texts)
 
     scored = rows.select(key, score("text").alias("s"))
     each = scored.select(key, "s.n_tokens", "s.n_known", "s.frequency", "s.tree", F.posexplode_outer("s.rest").alias("at", "token"))
     once = F.coalesce(F.col("at"), F.lit(0)) == 0
     each = each.select(key, "token", *(F.when(once, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "frequency", "tree")))
     rare = tokens.where((F.col("n_all") < FREQUENT * (total_all or 0)) & (F.col("n") > 0))
-    each = each.join(rare.select(F.col("key").alias("token"), "n"), "token", "left")
+    rare = rare.select(F.col("key").alias("token"), "n", F.lit(None).cast("double").alias("cost")).unionByName(
+        costs.where(F.col("n_all") < FREQUENT * total_bytes).select("token", F.lit(None).cast("long").alias("n"), "cost"))
+    each = each.join(rare, "token", "left")
     sums = each.groupBy(key).agg(
         (F.sum("n_tokens") + 1).alias("n_tokens"),
         (F.sum("n_known") + F.count("n") + int(ends > 0)).alias("n_known"),
         (F.sum("frequency") + F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0))).alias("logs"),
-        F.sum("tree").alias("score"))
+        (F.sum("tree") - F.coalesce(F.sum("cost"), F.lit(0.0)) / float(np.log(10))).alias("score"))
     per_token = float(np.log10(total + known + 1))
     return sums.select(
         key, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tablescope.llm import byte_bpe, language_id
+from tablescope.llm import byte_bpe, language_id, suffix_tree
 from tablescope.llm.bounded_ring import assign_shards, place_cells
 from tablescope.llm.byte_bpe import Codec, Tokenizer, parse_ranks, standard_ranks
 from tablescope.llm.hash_forest import nearest_neighbours
@@ -120,6 +120,14 @@ def test_frequency_scores_match_brute_force_and_tree_scores_add_up(docs, none):
     assert score_texts(none, "doc_id", "text", learn).count() == 0
 
 
+def test_scores_do_not_depend_on_how_many_grams_all_tasks_hold(docs, monkeypatch):
+    learn = F.col("doc_id") % 4 != 1
+    want = {r.doc_id: r for r in score_texts(docs, "doc_id", "text", learn).collect()}
+    monkeypatch.setattr(suffix_tree, "FREQUENT", 2.0**-7)
+    for r in score_texts(docs, "doc_id", "text", learn).collect():
+        assert r.score == pytest.approx(want[r.doc_id].score) and r.base_score == pytest.approx(want[r.doc_id].base_score)
+
+
 def test_mix_meets_its_targets(spark, none):
     rows = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, "big").when(F.col("id") < 4100, "small").alias("source"), (F.col("id") % 50).alias("size"))
