@@ -186,9 +186,8 @@ def score_texts(rows: DataFrame, key: str, text: str, learn: Column) -> DataFram
 
     Returns ``key``, the number of tokens and of known ones (both with the end sign), ``train_tokens``,
     and two log10 probabilities: ``base_score`` from token frequencies with one added to each count,
-    ``score`` from the suffix tree.  A null text is read as empty.  ``key`` must tell rows apart: of
-    rows equal in it only sums would remain, so those are refused by giving each key one row with the
-    scores of its texts added up.  With nothing to learn from, all bytes are alike.
+    ``score`` from the suffix tree.  A null text is read as empty.  Each row has its own result, also where
+    ``key`` is null or repeated.  With nothing to learn from, all bytes are alike.
 
     Tokens and grams rarer than ``FREQUENT`` meet their counts and costs in a join, in which none of them has
     many rows.
@@ -212,15 +211,16 @@ def score_texts(rows: DataFrame, key: str, text: str, learn: Column) -> DataFram
     def score(texts: pa.Array) -> pa.Array:
         return _scorer(*model.value).score(texts)
 
-    scored = rows.select(key, score("text").alias("s"))
-    each = scored.select(key, "s.n_tokens", "s.n_known", "s.frequency", "s.tree", F.posexplode_outer("s.rest").alias("at", "token"))
+    scored = stored(rows.select(F.monotonically_increasing_id().alias("_row"), key, score("text").alias("s")), "text_scores")
+    each = scored.select("_row", key, "s.n_tokens", "s.n_known", "s.frequency", "s.tree", F.posexplode_outer("s.rest").alias("at", "token"))
     once = F.coalesce(F.col("at"), F.lit(0)) == 0
-    each = each.select(key, "token", *(F.when(once, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "frequency", "tree")))
+    each = each.select("_row", key, "token", *(F.when(once, F.col(c)).alias(c) for c in ("n_tokens", "n_known", "frequency", "tree")))
     rare = tokens.where((F.col("n_all") < FREQUENT * (total_all or 0)) & (F.col("n") > 0))
     rare = rare.select(F.col("key").alias("token"), "n", F.lit(None).cast("double").alias("cost")).unionByName(
         costs.where(F.col("n_all") < FREQUENT * total_bytes).select("token", F.lit(None).cast("long").alias("n"), "cost"))
     each = each.join(rare, "token", "left")
-    sums = each.groupBy(key).agg(
+    sums = each.groupBy("_row").agg(
+        F.first(key).alias(key),
         (F.sum("n_tokens") + 1).alias("n_tokens"),
         (F.sum("n_known") + F.count("n") + int(ends > 0)).alias("n_known"),
         (F.sum("frequency") + F.coalesce(F.sum(F.log10(F.col("n") + 1)), F.lit(0.0))).alias("logs"),

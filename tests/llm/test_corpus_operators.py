@@ -120,6 +120,12 @@ def test_frequency_scores_match_brute_force_and_tree_scores_add_up(docs, none):
     assert score_texts(none, "doc_id", "text", learn).count() == 0
 
 
+def test_rows_with_equal_or_no_key_keep_their_own_scores(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b c d"), (None, "a"), (None, "a b c")], "doc_id long, text string")
+    got = score_texts(rows, "doc_id", "text", F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == [(0, 2), (0, 4), (1, 3), (1, 5)]
+
+
 def test_scores_do_not_depend_on_how_many_grams_all_tasks_hold(docs, monkeypatch):
     learn = F.col("doc_id") % 4 != 1
     want = {r.doc_id: r for r in score_texts(docs, "doc_id", "text", learn).collect()}
