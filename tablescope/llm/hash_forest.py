@@ -6,6 +6,7 @@ goes up in all trees at the same time, a bit at a time, until their matches are
 compared with the query exactly.
 
 A tree is dealt to tasks by its first bits, so no task holds more than its own stretch of one array.
+A query that goes up beyond these bits is sent to all stretches that share the bits it has left.
 Rows with equal vectors count as one in the trees, with as many of their ids as an answer can need.
 """
 
@@ -73,21 +74,34 @@ def _matches(first: int):
     return count
 
 
+def _matches_beyond(trees: DataFrame, first: int) -> DataFrame:
+    """The same for fewer bits than ``first``, from the sizes of the stretches."""
+    bits = F.explode(F.sequence(F.lit(0), F.lit(first - 1))).alias("depth")
+    prefix = F.expr(f"shiftright(stretch, {first} - depth)").alias("prefix")
+    stretches = trees.groupBy("tree", F.shiftright("code", BITS - first).alias("stretch")).agg(F.count("*").alias("n"))
+    sizes = stretches.select("tree", "stretch", "n", bits).groupBy("tree", "depth", prefix).agg(F.sum("n").alias("n"))
+    asked = trees.where("query").select("rep", "tree", F.shiftright("code", BITS - first).alias("stretch"), bits)
+    return asked.select("rep", "tree", "depth", prefix).join(F.broadcast(sizes), ["tree", "depth", "prefix"]).select("rep", "depth", "n")
+
+
 def _nearest(k: int):
-    """The ``k`` vectors of this stretch nearest to each query, of those that share enough bits with it."""
+    """The ``k`` vectors of this stretch nearest to each query, of those that share enough bits with it.
+
+    Rows with a ``depth`` of 0 or more are queries, all others the vectors of the stretch.
+    """
 
     def search(group: pa.Table) -> pa.Table:
+        is_query = group.column("depth").to_numpy() >= 0
+        queries, group = group.filter(pa.array(is_query)), group.filter(pa.array(~is_query))
         order = np.argsort(group.column("code").to_numpy(), kind="stable")
         code, rep = (group.column(c).to_numpy()[order] for c in ("code", "rep"))
-        depth = group.column("depth").to_numpy()[order]
-        vectors = _matrix(group.column("vector"))[order]
-        asked = np.flatnonzero(depth >= 0)
-        begin, end = _stretch_of(code, code[asked], depth[asked].astype(np.int64))
+        vectors = _matrix(group.column("vector"))[order] if len(order) else np.zeros((0, 1))
+        begin, end = _stretch_of(code, queries.column("code").to_numpy(), queries.column("depth").to_numpy().astype(np.int64))
         out: list[tuple[np.ndarray, ...]] = []
-        for q, a, b in zip(asked, begin, end):
-            distance = np.sqrt(((vectors[a:b] - vectors[q]) ** 2).sum(1))
+        for query, q, a, b in zip(queries.column("rep").to_numpy(), _matrix(queries.column("vector")) if len(queries) else [], begin, end):
+            distance = np.sqrt(((vectors[a:b] - q) ** 2).sum(1))
             best = np.lexsort((rep[a:b], distance))[:k]
-            out.append((np.full(len(best), rep[q]), rep[a:b][best], distance[best]))
+            out.append((np.full(len(best), query), rep[a:b][best], distance[best]))
         rows = [np.concatenate(x) for x in zip(*out)] if out else [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)]
         return pa.table(dict(zip(("rep", "found", "score"), rows)))
 
@@ -123,11 +137,17 @@ def nearest_neighbours(rows: DataFrame, key: str, vector: str, is_query: Column,
     trees = coded.select("rep", "query", F.posexplode("codes").alias("tree", "code"))
     stretch = F.shiftright("code", BITS - first).alias("stretch")
     counts = trees.groupBy("tree", stretch).applyInArrow(_matches(first), "rep long, depth int, n long")
+    if first:
+        counts = counts.unionByName(_matches_beyond(trees, first))
     depths = counts.groupBy("rep", "depth").agg(F.sum("n").alias("n")).groupBy("rep").agg(
-        F.coalesce(F.max(F.when(F.col("n") >= breadth * vectors, F.col("depth"))), F.lit(first)).alias("depth"))
-    ready = coded.join(depths, "rep", "left").select("rep", "vector", F.coalesce("depth", F.lit(-1)).alias("depth"), "codes")
-    near = ready.select("rep", "vector", "depth", F.posexplode("codes").alias("tree", "code")).groupBy("tree", stretch).applyInArrow(
-        _nearest(k + 1), "rep long, found long, score double").distinct()
+        F.coalesce(F.max(F.when(F.col("n") >= breadth * vectors, F.col("depth"))), F.lit(0)).alias("depth"))
+    members = coded.select("rep", "vector", F.lit(-1).alias("depth"), F.posexplode("codes").alias("tree", "code"))
+    members = members.withColumn("stretch", stretch)
+    asking = coded.join(depths, "rep").select("rep", "vector", "depth", F.posexplode("codes").alias("tree", "code"))
+    free = f"greatest({first} - depth, 0)"
+    low = f"shiftleft(shiftright(code, {BITS - first} + {free}), {free})"
+    asking = asking.withColumn("stretch", F.explode(F.expr(f"sequence({low}, {low} + shiftleft(1L, {free}) - 1)")))
+    near = members.unionByName(asking).groupBy("tree", "stretch").applyInArrow(_nearest(k + 1), "rep long, found long, score double").distinct()
     best = near.withColumn("place", F.row_number().over(Window.partitionBy("rep").orderBy("score", "found"))).where(F.col("place") <= k + 1)
     ids = coded.select(F.col("rep").alias("found"), "ids")
     answers = best.join(ids, "found").select("rep", "score", F.explode("ids").alias("id"))

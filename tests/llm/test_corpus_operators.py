@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from tablescope.llm import byte_bpe, language_id, suffix_tree
+from tablescope.llm import byte_bpe, hash_forest, language_id, suffix_tree
 from tablescope.llm.bounded_ring import assign_shards, place_cells
 from tablescope.llm.byte_bpe import Codec, Tokenizer, parse_ranks, standard_ranks
 from tablescope.llm.hash_forest import nearest_neighbours
@@ -186,6 +186,19 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert nearest_neighbours(rows.where("vec_id >= 300"), "vec_id", "v", F.lit(True)).count() == 0
 
 
+def test_neighbours_are_found_beyond_the_stretch_of_a_task(spark, monkeypatch):
+    points = np.random.default_rng(2).standard_normal((2000, 16))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, v array<double>")
+    monkeypatch.setattr(hash_forest, "STRETCH", 16)
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, "vec_id", "v", F.col("vec_id") % 50 == 0).collect()}
+    near = {(q, int(i)) for q in range(0, 2000, 50) for i in np.argsort(((points - points[q]) ** 2).sum(1))[1:11]}
+    recall = len(found & near) / len(near)
+    print("recall", recall)
+    assert recall >= 0.9
+    monkeypatch.setattr(hash_forest, "STRETCH", 1 << 16)
+    assert found == {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, "vec_id", "v", F.col("vec_id") % 50 == 0).collect()}
+
+
 def test_licenses_are_found_in_their_own_block_only(spark, none):
     texts = {1: "Some text.\nLicensed under the Apache License, Version 2.0.\nMIT License", 2: "All rights\nreserved", 3: None, 4: "ALL RIGHTS RESERVED",
              5: "cc by cc by", 6: ""}
