@@ -4,6 +4,9 @@ Finding the blocks is a set-similarity join.  All template words are ordered by
 the corpus.  A block that holds a given share of a template's words must have one of the template's
 rarest words among its own rarest, so blocks and templates meet in an equi-join on those alone.  Length
 and position rule out most of what meets there, and the others are compared word by word.
+
+Blocks are lines, sentences, and runs of about as many words as a template has.  Such runs go on over line
+breaks and stops, as notices are wrapped and hold abbreviations.
 """
 
 from __future__ import annotations
@@ -39,6 +42,8 @@ TEMPLATES = [
     ("this source code form is subject to the terms of the mozilla public license v 2 0", "mpl-2.0"),
 ]
 CONTAINMENT = 0.9
+#: Distinct words from which a notice may run over line breaks and stops; fewer can meet there by chance.
+WRAPPED = 5
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -62,22 +67,54 @@ def _count_words(vocabulary: list[str]):
     return count
 
 
+def _distinct(words: np.ndarray) -> np.ndarray:
+    """How many different values from 0 up each row has."""
+    words = np.sort(words, 1)
+    return (words[:, 0] >= 0) + ((words[:, 1:] != words[:, :-1]) & (words[:, 1:] >= 0)).sum(1)
+
+
 class _Scanner:
-    def __init__(self, phrases: list[tuple[str, str]], ordered: list[str], first: list[int], fewest: int):
+    def __init__(self, phrases: list[tuple[str, str]], ordered: list[str], first: list[int], fewest: int,
+                 wrapped: list[tuple[list[int], int, int]]):
         self.labels = [label for _, label in phrases]
         self.phrases = [np.array([hash_of(w) for w in phrase.split()], np.uint64) for phrase, _ in phrases]
         self.index = KeyIndex(np.array([hash_of(w) for w in ordered], np.uint64))
         self.starts = np.isin(np.arange(len(ordered)), first)
         self.fewest = fewest
+        self.wrapped = wrapped
+
+    def _runs(self, at: np.ndarray, owner: np.ndarray) -> list[np.ndarray]:
+        """For each text and template the run of words that holds most of the template, if enough: text, run, word."""
+        out = []
+        for number, (own, need, width) in enumerate(self.wrapped):
+            inside, rare = np.zeros(len(self.starts) + 1, bool), np.zeros(len(self.starts) + 1, bool)
+            inside[own], rare[own[: len(own) - need + 1]] = True, True
+            centre = np.flatnonzero(rare[at])
+            near = centre[:, None] + np.arange(1 - width, width)
+            clipped = np.clip(near, 0, len(at) - 1)
+            words = np.where((near == clipped) & (owner[clipped] == owner[centre][:, None]) & inside[at[clipped]], at[clipped], -1)
+            enough = _distinct(words) >= need
+            centre, words = centre[enough], words[enough]
+            if not len(centre):
+                continue
+            held = np.stack([_distinct(words[:, i : i + width]) for i in range(width)], 1)
+            best, most = held.argmax(1), held.max(1)
+            order = np.lexsort((-most, owner[centre]))
+            order = order[np.unique(owner[centre][order], return_index=True)[1]]
+            order = order[most[order] >= need]
+            run = words[order[:, None], best[order][:, None] + np.arange(width)]
+            texts = np.repeat(owner[centre[order]], width)
+            out.append(np.stack([texts, np.full(len(texts), -1 - number), run.ravel()], 1)[run.ravel() >= 0])
+        return out
 
     def _blocks(self, data: np.ndarray, word: np.ndarray, start: np.ndarray, owner: np.ndarray, texts: int) -> pa.Array:
-        """For each text its blocks that can match: their template words by rarity.  Lines and sentences are blocks."""
+        """For each text its blocks that can match: their template words by rarity."""
         after = np.append(_SPACE[data[1:]], True)
         ends = (data == 10) | (data == 13) | _STOP[data] & after
         at = self.index.find(word)
         known = np.flatnonzero(at >= 0)
         block = np.cumsum(ends)[start[known]] + owner[known] * np.int64(1)  # a text's end also ends its block
-        pairs = np.unique(np.stack([owner[known], block, at[known]], 1), axis=0) if len(known) else np.zeros((0, 3), np.int64)
+        pairs = np.unique(np.concatenate([np.stack([owner[known], block, at[known]], 1), *self._runs(at, owner)]), axis=0) if len(known) else np.zeros((0, 3), np.int64)
         new = np.append(True, (pairs[1:, :2] != pairs[:-1, :2]).any(1)) if len(pairs) else np.zeros(0, bool)
         number = np.cumsum(new) - 1
         size = np.bincount(number)
@@ -124,7 +161,8 @@ def scan_licenses(rows: DataFrame, key: str, text: str, phrases: list[tuple[str,
 
     Returns ``key``, the number of words, the number of places of ``phrases`` with their smallest and
     largest first word (from 0, null without any), their labels, the labels of ``templates`` of which a
-    line or sentence holds the share ``containment`` of the words, and the largest such share.  Both label
+    line, sentence or run of about their length holds the share ``containment`` of the words, and the largest
+    such share.  Templates of fewer than ``WRAPPED`` words must stand in one line or sentence.  Both label
     columns are sorted arrays.  Null and empty texts have none.  Rows equal in ``key`` share the labels of
     templates found in any of them.
     """
@@ -134,13 +172,15 @@ def scan_licenses(rows: DataFrame, key: str, text: str, phrases: list[tuple[str,
     n = texts.select("text").mapInArrow(_count_words(vocabulary), "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
     rarity = {r.word: r.n for r in n.collect()}
     ordered = sorted(vocabulary, key=lambda w: (rarity.get(w, 0), w))
-    starts, needs = [], []
+    starts, needs, wrapped = [], [], []
     for number, (words, label) in enumerate(templates):
         own = sorted({ordered.index(w) for w in words.split()})
         need = ceil(containment * len(own))
         needs.append(need)
+        if len(own) >= WRAPPED:
+            wrapped.append((own, need, ceil(len(words.split()) / containment)))
         starts += [(own[i], i, number, label, need, own) for i in range(len(own) - need + 1)]
-    args = (phrases, ordered, sorted({s[0] for s in starts}), min(needs, default=1))
+    args = (phrases, ordered, sorted({s[0] for s in starts}), min(needs, default=1), wrapped)
 
     @F.arrow_udf("struct<n_words: long, n_base: long, first_word: long, last_word: long, base_labels: array<string>, blocks: array<array<int>>>")
     def scan(column: pa.Array) -> pa.Array:

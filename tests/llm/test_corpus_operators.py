@@ -210,6 +210,18 @@ def test_licenses_are_found_in_their_own_block_only(spark, none):
     assert scan_licenses(none, "doc_id", "text").count() == 0
 
 
+def test_wrapped_notices_are_found(spark):
+    texts = {
+        1: "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions\nare met:",
+        2: "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files",
+        3: "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n * file",
+        4: "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+        5: "Permission is hereby granted, free of charge." + " word" * 30 + " to any person obtaining a copy of this software"}
+    rows = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    got = {r.doc_id: r.notices for r in scan_licenses(rows, "doc_id", "text").collect()}
+    assert got == {1: ["bsd"], 2: ["mit-notice"], 3: ["mpl-2.0"], 4: ["mpl-2.0"], 5: []}
+
+
 def test_fingerprints_follow_the_text(docs):
     spots = {r.doc_id: r.f for r in docs.select("doc_id", fingerprint(F.col("text")).alias("f")).collect()}
     assert spots[0] == spots[40] and spots[42] == spots[43] == [] and len(spots[46]) == 1
