@@ -33,7 +33,7 @@ def jobs() -> dict:
                 code = getattr(fn, "__code__", None)
                 if code is not None and code.co_varnames[: code.co_argcount][:2] == ("spark", "base"):
                     found[name] = fn
-    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_states", "register_views"):
+    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_trials", "register_views"):
         found.pop(helper, None)
     found["load_registry_export"] = registry.load_registry_export
     return found

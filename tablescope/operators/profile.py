@@ -19,9 +19,6 @@ from pyspark.sql import types as T
 from tablescope.functions.columns import as_column
 from tablescope.functions.text import is_missing
 
-# A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_NUMBER_PATTERN = "^[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -77,8 +74,9 @@ def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return counts.orderBy(F.col("column_name"), F.col("count").desc(), F.col("value").asc_nulls_last())
 
 
-# The same number with optional outer whitespace; anchored, so ordinary text fails at its first character.
-PADDED_NUMBER_PATTERN = "^\\s*[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?\\s*$"
+# A decimal number: optional sign, digits with at most one point before, among or after them, optional exponent.
+# Anchored and with optional outer whitespace, so ordinary text fails at its first character.
+NUMBER_PATTERN = "^\\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\\s*$"
 
 
 def _string_number(col: Column) -> Column:
@@ -87,7 +85,7 @@ def _string_number(col: Column) -> Column:
     Only values that match are stripped and cast, so long free-text values cost
     one failed match each.
     """
-    return F.when(col.rlike(PADDED_NUMBER_PATTERN), F.regexp_replace(col, "^\\s+|\\s+$", "").try_cast("double"))
+    return F.when(col.rlike(NUMBER_PATTERN), F.regexp_replace(col, "^\\s+|\\s+$", "").try_cast("double"))
 
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -106,17 +104,20 @@ def describe(df: DataFrame) -> DataFrame:
 
     Strings contribute to mean and stddev only where they read as decimal numbers;
     their min and max compare by code point.  Numeric min and max compare as numbers.
-    All columns share one aggregation without grouping, whose single row is unpivoted.
+    All columns share one aggregation without grouping, whose single row is unpivoted.  Each value's number
+    is worked out once, below the aggregation.
     """
+    numbers = {f.name: f"number {i}" for i, f in enumerate(df.schema.fields)}
     statistics = {
         "count": ("bigint", lambda f: F.count(as_column(f.name))),
-        "mean": ("double", lambda f: F.avg(_number(f))),
-        "stddev": ("double", lambda f: F.stddev_samp(_number(f))),
+        "mean": ("double", lambda f: F.avg(numbers[f.name])),
+        "stddev": ("double", lambda f: F.stddev_samp(numbers[f.name])),
         "min_value": ("string", lambda f: F.min(as_column(f.name))),
         "max_value": ("string", lambda f: F.max(as_column(f.name))),
     }
     fields = df.schema.fields
-    row = df.agg(*[make(f).alias(f"{name}_{i}") for name, (_, make) in statistics.items() for i, f in enumerate(fields)])
+    valued = df.select("*", *[_number(f).alias(numbers[f.name]) for f in fields])
+    row = valued.agg(*[make(f).alias(f"{name}_{i}") for name, (_, make) in statistics.items() for i, f in enumerate(fields)])
     parts = {name: [F.col(f"{name}_{i}") for i in range(len(fields))] for name in statistics}
     out = _unpivot_row(row, df.columns, parts, {name: kind for name, (kind, _) in statistics.items()})
     return out.drop("position")

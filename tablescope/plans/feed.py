@@ -1,15 +1,15 @@
 """Batch jobs over the change feed (``trial_updates``).
 
-Deliveries of one change share its ``update_id`` and differ only in ``received_at``;
-exact copies and later redeliveries both occur.  A trial's winning change is the one
-posted last (ties by the larger ``update_id``).  Every reduction here is a grouped
-``min``/``max`` of a struct, so redeliveries and hot trials are absorbed by partial
-aggregation and the result does not depend on arrival order.
+Deliveries of one change share its ``update_id`` and may differ in any other field, the trial and the posted
+time included.  Only the first one received counts, so it is found before anything is chosen by trial.  A
+trial's winning change is the one posted last (ties by the larger ``update_id``).  Every reduction here is a
+grouped ``min``/``max`` of a struct, so redeliveries and hot trials are absorbed by partial aggregation and the
+result does not depend on arrival order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions.dates import utc_date
@@ -48,67 +48,45 @@ def update_lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def winning_changes(updates: DataFrame) -> DataFrame:
+def winning_changes(changes: DataFrame) -> DataFrame:
     """Per trial id: the change posted last (ties by larger update_id), with its kind and fields.
 
-    Among deliveries of that change the earliest received one counts, so the result
-    is the same in whatever order or batches the deliveries arrive.
+    ``changes`` holds one row per change, as :func:`first_deliveries` gives it.
     """
-    key = F.struct(_change_order(), F.col("change_kind"), *[F.col(c) for c in FEED_FIELDS])
-    win = updates.groupBy(trial_id("nct_number").alias("trial_id")).agg(F.max(key).alias("w"))
-    return win.select("trial_id", "w.change.posted_at", "w.change.update_id", *[F.col(f"w.{c}").alias(c) for c in ["change_kind", *FEED_FIELDS, "change"]])
+    key = F.struct("posted_at", "update_id", "change_kind", *FEED_FIELDS)
+    win = changes.groupBy(trial_id("nct_number").alias("trial_id")).agg(F.max(key).alias("w"))
+    return win.select("trial_id", "w.*")
 
 
-def _change_order() -> Column:
-    """Orders deliveries: the last posted change first among changes, its first delivery first among its own."""
-    return F.struct(F.col("posted_at"), F.col("update_id"), (-F.unix_micros("received_at")).alias("first_received")).alias("change")
+def apply_changes(current: DataFrame, winners: DataFrame) -> DataFrame:
+    """Current trials (``trial_id, as_of`` and the feed fields) with the winning change of each trial applied.
 
+    A change applies if its trial is new, if the trial's ``as_of`` is unknown, or if the change's UTC date is
+    not before it.  It then replaces all fields or, if it is a ``delete``, removes the trial.
 
-def apply_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upserts winning changes onto a table of trial states, of which :func:`live_trials` shows the current trials.
-
-    ``current`` has ``trial_id, source, as_of, change, deleted`` and the feed fields; ``changes`` is
-    :func:`winning_changes`.  On a state from an export a change applies if its UTC date is not before
-    ``as_of`` or that is unknown; on a state from the feed it applies if it comes later in the order of
-    changes.  A deleted trial stays as a marked row.  So a feed gives the same states whether it is applied
-    at once or in parts, in any order and more than once.
+    A feed that arrives in parts gives the same trials if the changes kept so far and the new part go through
+    :func:`first_deliveries` together, in any order and more than once.
     """
-    joined = current.alias("c").join(changes.alias("w"), F.col("c.trial_id") == F.col("w.trial_id"), "full_outer")
-    posted_day = utc_date(F.col("w.change.posted_at"))
-    later = F.when(F.col("c.change").isNull(), F.col("c.as_of").isNull() | (posted_day >= F.col("c.as_of"))).otherwise(
-        F.col("w.change") > F.col("c.change"))
-    applies = F.col("w.trial_id").isNotNull() & (F.col("c.trial_id").isNull() | later)
-
-    def pick(name: str) -> Column:
-        return F.when(applies, F.col(f"w.{name}")).otherwise(F.col(f"c.{name}")).alias(name)
-
-    return joined.select(
+    joined = current.alias("c").join(winners.alias("w"), F.col("c.trial_id") == F.col("w.trial_id"), "full_outer")
+    not_before = F.col("c.as_of").isNull() | (utc_date(F.col("w.posted_at")) >= F.col("c.as_of"))
+    applies = F.col("w.trial_id").isNotNull() & (F.col("c.trial_id").isNull() | not_before)
+    kept = joined.where(~(applies & F.coalesce(F.col("w.change_kind") == "delete", F.lit(False))))
+    return kept.select(
         F.coalesce(F.col("c.trial_id"), F.col("w.trial_id")).alias("trial_id"),
-        F.when(applies, F.lit("feed")).otherwise(F.col("c.source")).alias("source"),
-        F.when(applies, posted_day).otherwise(F.col("c.as_of")).alias("as_of"),
-        pick("change"),
-        F.when(applies, F.col("w.change_kind") == F.lit("delete")).otherwise(F.col("c.deleted")).alias("deleted"),
-        *[pick(f) for f in FEED_FIELDS],
+        F.when(applies, "feed").otherwise("export").alias("source"),
+        *[F.when(applies, F.col(f"w.{f}")).otherwise(F.col(f"c.{f}")).alias(f) for f in FEED_FIELDS],
     )
 
 
-def live_trials(states: DataFrame) -> DataFrame:
-    """The trials that are not deleted, without what is kept to apply further changes."""
-    return states.where(~F.col("deleted")).select("trial_id", "source", *FEED_FIELDS)
-
-
-def exported_states(spark: SparkSession, base: str) -> DataFrame:
-    """Trial states from the exports in the shape :func:`apply_changes` takes."""
+def exported_trials(spark: SparkSession, base: str) -> DataFrame:
+    """Current trials from the exports in the shape :func:`apply_changes` takes."""
     vers = V.versions(trial_exports(spark, base), export_files(spark, base), FEED_FIELDS, distinct=False)
-    cur = V.latest_versions(vers, FEED_FIELDS)
-    none = F.lit(None).cast("struct<posted_at: timestamp, update_id: bigint, first_received: bigint>")
-    return cur.select("trial_id", F.lit("export").alias("source"), F.col("updated").alias("as_of"), none.alias("change"),
-                      F.lit(False).alias("deleted"), *FEED_FIELDS)
+    return V.latest_versions(vers, FEED_FIELDS).select("trial_id", F.col("updated").alias("as_of"), *FEED_FIELDS)
 
 
 def apply_trial_updates(spark: SparkSession, base: str) -> DataFrame:
     """Current trials from the exports with the change feed applied."""
-    return live_trials(apply_changes(exported_states(spark, base), winning_changes(trial_updates(spark, base))))
+    return apply_changes(exported_trials(spark, base), winning_changes(first_deliveries(trial_updates(spark, base))))
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
@@ -127,18 +105,22 @@ SELECT {dq.utc_day('posted_at')} AS posted_day, count(*) AS updates,
 FROM f GROUP BY 1
 """
 
-APPLY_TRIAL_UPDATES_SQL = f"""
-WITH {dq.latest_versions_cte(FEED_FIELDS)},
-w AS (
-    SELECT * FROM (
-        SELECT {dq.trial_id()} AS trial_id, *, row_number() OVER (PARTITION BY {dq.trial_id()}
-               ORDER BY posted_at DESC, update_id DESC, received_at ASC) AS rn FROM trial_updates
-    ) WHERE rn = 1
+# CTE text: ``firsts`` has each change's first delivery, ``winners`` each trial's winning change.
+WINNERS_CTE = f"""
+firsts AS (
+    SELECT {dq.trial_id()} AS trial_id, * FROM trial_updates
+    QUALIFY row_number() OVER (PARTITION BY update_id ORDER BY received_at) = 1
 ),
+winners AS (
+    SELECT * FROM firsts QUALIFY row_number() OVER (PARTITION BY trial_id ORDER BY posted_at DESC, update_id DESC) = 1
+)"""
+
+APPLY_TRIAL_UPDATES_SQL = f"""
+WITH {dq.latest_versions_cte(FEED_FIELDS)}, {WINNERS_CTE},
 j AS (
     SELECT l.trial_id AS b_id, l.updated AS as_of, w.trial_id AS w_id, {dq.utc_day('w.posted_at')} AS posted_day,
            w.change_kind, {', '.join(f'l.{c} AS b_{c}, w.{c} AS w_{c}' for c in FEED_FIELDS)}
-    FROM latest l FULL OUTER JOIN w ON l.trial_id = w.trial_id
+    FROM latest l FULL OUTER JOIN winners w ON l.trial_id = w.trial_id
 ),
 a AS (SELECT *, w_id IS NOT NULL AND (b_id IS NULL OR as_of IS NULL OR posted_day >= as_of) AS applies FROM j)
 SELECT coalesce(b_id, w_id) AS trial_id, CASE WHEN applies THEN 'feed' ELSE 'export' END AS source,

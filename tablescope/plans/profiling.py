@@ -60,14 +60,17 @@ def trial_profile_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def date_format_audit(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per raw date shape, and how many of them parse with and without day-1 completion."""
+    """Rows per raw date shape, and how many of them parse with and without day-1 completion.
+
+    Equal strings are counted first, so that each is parsed once.
+    """
     df = trial_exports(spark, base)
     pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw")) for c in AUDITED_DATE_FIELDS]
-    stacked = df.select(F.inline(F.array(*pairs)))
-    return stacked.groupBy("column_name", date_shape("raw").alias("shape")).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(parse_date("raw").isNotNull()).alias("parsed"),
-        F.count_if(parse_date("raw", first_day=True).isNotNull()).alias("parsed_first_day"),
+    raw = df.select(F.inline(F.array(*pairs))).groupBy("column_name", "raw").agg(F.count(F.lit(1)).alias("n"))
+    parsed = parse_date("raw").isNotNull(), parse_date("raw", first_day=True).isNotNull()
+    return raw.groupBy("column_name", date_shape("raw").alias("shape")).agg(
+        F.sum("n").alias("rows"),
+        *[F.sum(F.when(ok, F.col("n")).otherwise(0)).alias(name) for ok, name in zip(parsed, ("parsed", "parsed_first_day"))],
     )
 
 
@@ -109,7 +112,7 @@ CATEGORY_VALUE_COUNTS_SQL = (
     + ") GROUP BY column_name, value ORDER BY column_name, count DESC, value ASC NULLS LAST"
 )
 
-_NUM = "CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
+_NUM = "CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(trim({c}) AS DOUBLE) END"
 
 
 def _describe(c: str, kind: str) -> str:

@@ -21,11 +21,12 @@ from tablescope.streaming import ingest
 @pytest.mark.parametrize("order", [(0, 1), (1, 0), (0, 1, 0)])
 def test_feed_in_parts_equals_feed_at_once(spark, odd, order):
     updates = trial_updates(spark, odd)
-    states = feed.exported_states(spark, odd)
+    kept = updates.where("false")
     for part in order:
         some = updates.where(F.pmod(F.xxhash64("update_id", "received_at"), F.lit(2)) == part)
-        states = stored(feed.apply_changes(states, feed.winning_changes(some)), "test")
-    got, want = feed.live_trials(states), feed.apply_trial_updates(spark, odd)
+        kept = stored(feed.first_deliveries(kept.unionByName(some)), "test")
+    got = feed.apply_changes(feed.exported_trials(spark, odd), feed.winning_changes(kept))
+    want = feed.apply_trial_updates(spark, odd)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 

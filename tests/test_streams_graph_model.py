@@ -27,6 +27,12 @@ def test_stream_diabetes_by_year(spark, request, folder):
     assert_same(feed_stream.stream_diabetes_by_year(spark, base), base, feed_stream.STREAM_DIABETES_BY_YEAR_SQL, ordered=True)
 
 
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_silent_trials_stream(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    assert_same(feed_stream.silent_trials_stream(spark, base), base, feed_stream.SILENT_TRIALS_STREAM_SQL)
+
+
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 def test_stream_updates_per_day(spark, request, folder):
     base = request.getfixturevalue(folder)
