@@ -21,12 +21,15 @@ from tablescope.sources import csv_files
 
 
 def jobs() -> dict:
-    from tablescope.plans import analysis_run, approx, feed, history, imputer, master, network, profiling, quality, trials, views
+    from tablescope.plans import (
+        analysis_run, approx, consistency, feed, history, imputer, master, network, organisations, periods, profiling, quality, search, trials, views,
+    )
     from tablescope.sources import lines, registry
     from tablescope.streaming import feed_stream, ingest
 
     found = {}
-    for module in (trials, profiling, history, feed, quality, approx, network, imputer, analysis_run, master, views, lines, feed_stream, ingest):
+    for module in (trials, profiling, history, feed, quality, approx, network, imputer, analysis_run, master, views, lines,
+                   organisations, periods, consistency, search, feed_stream, ingest):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):

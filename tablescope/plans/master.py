@@ -16,6 +16,8 @@ from tablescope.sources.tables import export_files
 
 MASTER_FIELDS = ["study_title", "study_status", "study_type", "start_date", "completion_date", "enrollment", "conditions"]
 
+DETAIL_FIELDS = ["conditions", "interventions", "collaborators", "phases", "locations"]
+
 MasterTable = namedtuple("MasterTable", ["trials", "unidentified"])
 
 
@@ -42,6 +44,38 @@ def trials_master_table(spark: SparkSession, base: str) -> DataFrame:
     return build_master(all_records(spark, base), export_files(spark, base)).trials
 
 
+def detail_rows(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The entries of each trial's multi-valued fields, one row each: ``trial_id, field, position, entry`` and its parts.
+
+    They come from the same latest versions as :func:`build_master`.  An intervention ``type: name`` and a location
+    ``facility, city, country`` are taken apart; a location with fewer than two commas has no parts.
+    """
+    known = records.where(is_present(trial_id("nct_number")))
+    newest = V.latest_versions(V.versions(known, files, DETAIL_FIELDS, distinct=False), DETAIL_FIELDS)
+    pieces = lambda name: F.coalesce(F.array_distinct(F.filter(split_terms(name), lambda x: x != "")), F.array().cast("array<string>"))
+    fields = F.inline(F.array(*[F.struct(F.lit(name).alias("field"), pieces(name).alias("entries")) for name in DETAIL_FIELDS]))
+    entries = newest.select("trial_id", fields).select("trial_id", "field", F.posexplode("entries").alias("position", "entry"))
+    entry, colon = F.col("entry"), F.instr("entry", ":")
+    city = F.instr("entry", ",") + 1
+    country = F.position(F.lit(","), entry, city) + 1
+    part = lambda field, value: F.when(F.col("field") == field, F.trim(value))
+    place = lambda value: part("locations", F.when((city > 1) & (country > 1), value))
+    rest = F.length("entry")
+    return entries.select(
+        "trial_id", "field", (F.col("position") + 1).alias("position"), "entry",
+        part("interventions", F.when(colon > 0, F.substring(entry, F.lit(1), colon - 1))).alias("intervention_type"),
+        part("interventions", F.substring(entry, colon + 1, rest)).alias("intervention_name"),
+        place(F.substring(entry, F.lit(1), city - 2)).alias("facility"),
+        place(F.substring(entry, city, country - city - 1)).alias("city"),
+        place(F.substring(entry, country, rest)).alias("country"),
+    )
+
+
+def trial_detail_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Conditions, interventions, collaborators, phases and sites of all current trials, ready to be joined."""
+    return detail_rows(all_records(spark, base), export_files(spark, base))
+
+
 # --- reference SQL (DuckDB) -------------------------------------------------------------
 
 # Over trial_exports alone: the text exports need a CSV parser first.
@@ -54,3 +88,21 @@ SELECT trial_id, export_id, row_no, nullif(study_title, '') AS study_title, null
        array_to_string(coalesce(list_filter({dq.terms('conditions')}, lambda x: x <> ''), []), '|') AS conditions
 FROM latest WHERE trial_id <> ''
 """
+
+# Over trial_exports alone, as above.
+PARSED_DETAILS_SQL = f"""
+WITH {dq.latest_versions_cte(DETAIL_FIELDS)},
+e AS (
+    {' UNION ALL '.join(f"SELECT trial_id, '{f}' AS field, {dq.terms(f)} AS pieces FROM latest WHERE trial_id <> ''" for f in DETAIL_FIELDS)}
+),
+p AS (SELECT trial_id, field, unnest(pieces) AS entry, generate_subscripts(pieces, 1) AS nth FROM e),
+d AS (SELECT trial_id, field, entry, min(nth) AS nth FROM p WHERE entry <> '' GROUP BY ALL),
+s AS (SELECT *, string_split(entry, ',') AS place, string_split(entry, ':') AS named FROM d)
+SELECT trial_id, field, CAST(row_number() OVER (PARTITION BY trial_id, field ORDER BY nth) AS INTEGER) AS position, entry,
+       CASE WHEN field = 'interventions' AND len(named) > 1 THEN trim(named[1], ' ') END AS intervention_type,
+       CASE WHEN field = 'interventions' THEN trim(CASE WHEN len(named) > 1 THEN array_to_string(named[2:], ':') ELSE entry END, ' ') END AS intervention_name,
+       CASE WHEN field = 'locations' AND len(place) > 2 THEN trim(place[1], ' ') END AS facility,
+       CASE WHEN field = 'locations' AND len(place) > 2 THEN trim(place[2], ' ') END AS city,
+       CASE WHEN field = 'locations' AND len(place) > 2 THEN trim(array_to_string(place[3:], ','), ' ') END AS country
+FROM s
+"""

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["trial_exports", "registry_lines", "export_files", "trial_updates", "code_lists"]
+TABLES = ["trial_exports", "registry_lines", "export_files", "trial_updates", "code_lists", "registration_parties"]
 
 
 def duck(base: str, sql: str) -> pd.DataFrame:
