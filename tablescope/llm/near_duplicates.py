@@ -6,8 +6,10 @@ Their MinHash values are compared a few at a time, and a pair is dropped as soon
 it reaches the threshold, given the matches so far, falls below a tolerance.  The others are compared
 exactly.
 
-A cluster is judged in blocks of texts, so a large one spreads over many tasks.  A block reports how many
-partners each text has and which texts hang together, not the pairs.
+Differences add up at most: if two texts each differ from a third by no more than half of what the threshold
+allows, they are similar.  So the texts of a cluster that are that close to its first one form a core, in which
+all link without being compared.  Only the others are compared with the whole cluster, in blocks that spread
+over many tasks.  A block reports how many partners each text has and which texts hang together, not the pairs.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ SIMILARITY = 0.8
 ROWS, BANDS = 6, 28  # a pair at the threshold shares no band with a probability of 0.0002
 STEP = 24  # MinHash values compared before a pair is judged again
 TOLERANCE = 1e-6  # probability of reaching the threshold below which a pair is dropped
-BLOCK = 256  # texts of a cluster that meet another such block in one task
+BLOCK = 1024  # texts outside a core that meet as many texts of their cluster in one task
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -94,11 +96,16 @@ def fewest_matches(similarity: float) -> dict[int, int]:
 
 def similar_pairs(shingles: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np.ndarray, mins: np.ndarray, similarity: float) -> np.ndarray:
     """Which pairs of texts reach the similarity: pruned by MinHash values, then compared exactly."""
-    alive, matches = np.arange(len(a)), np.zeros(len(a), np.int64)
-    for n, fewest in fewest_matches(similarity).items():
-        part = slice(n - STEP, n)
-        matches = matches + (mins[a[alive], part] == mins[b[alive], part]).sum(1)
-        alive, matches = alive[matches >= fewest], matches[matches >= fewest]
+    kept = [np.zeros(0, np.int64)]
+    for low in range(0, len(a), 1 << 16):
+        alive = np.arange(low, min(low + (1 << 16), len(a)))
+        matches = np.zeros(len(alive), np.int64)
+        for n, fewest in fewest_matches(similarity).items():
+            part = slice(n - STEP, n)
+            matches = matches + (mins[a[alive], part] == mins[b[alive], part]).sum(1)
+            alive, matches = alive[matches >= fewest], matches[matches >= fewest]
+        kept.append(alive)
+    alive = np.concatenate(kept)
     texts = len(starts) - 1
     owner = np.repeat(np.arange(texts), np.diff(starts))
     used = np.isin(owner, np.concatenate([a[alive], b[alive]]))
@@ -121,19 +128,37 @@ def similar_pairs(shingles: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np
     return out
 
 
+def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
+    """The similarity of each text to the other one beside it; 0 if both have no words."""
+    parts = [np.zeros(0)]
+    for first, last, data, offsets in text_chunks(texts):
+        sets, sizes = [], []
+        for _, _, part, at in [(0, 0, data, offsets), *text_chunks(others.slice(first, last - first), 1 << 62)]:
+            shingles, starts = shingle_sets(part, at)
+            sets.append((shingles, np.repeat(np.arange(last - first), np.diff(starts))))
+            sizes.append(np.diff(starts))
+        shingle, owner = (np.concatenate(x) for x in zip(*sets))
+        order = np.lexsort((shingle, owner))
+        shingle, owner = shingle[order], owner[order]
+        both = np.bincount(owner[1:][(shingle[1:] == shingle[:-1]) & (owner[1:] == owner[:-1])], minlength=last - first)
+        parts.append(both / np.maximum(sizes[0] + sizes[1] - both, 1))
+    return pa.array(np.concatenate(parts))
+
+
 def _judge(rows: pa.Table, similarity: float) -> pa.RecordBatch:
-    """Partners and a common representative of each text of two blocks (or of one, with itself)."""
+    """Partners and a common representative of each text: ``asking`` ones from outside a core, and what they meet."""
     rows = rows.combine_chunks()
-    ids, copies, block = (rows.column(c).to_numpy() for c in ("id", "copies", "block"))
+    ids, copies = (rows.column(c).to_numpy() for c in ("id", "copies"))
+    asking, core = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("asking", "core"))
     parts = [shingle_sets(data, offsets) for _, _, data, offsets in text_chunks(rows.column("text"), 1 << 22)]
     shingles = np.concatenate([x for x, _ in parts])
     starts = np.append(0, np.cumsum(np.concatenate([np.diff(x) for _, x in parts])))
     mins = min_hashes(shingles, starts)
     keys = band_keys(mins)
-    a, b = np.triu_indices(len(ids), 1)
-    if block.min() != block.max():
-        across = block[a] != block[b]
-        a, b = a[across], b[across]
+    a, b = (x.ravel() for x in np.meshgrid(np.flatnonzero(asking), np.flatnonzero(~asking), indexing="ij"))
+    # Two texts from outside the core meet in both roles, and count once.
+    once = core[b] | (ids[a] < ids[b])
+    a, b = a[once], b[once]
     common = np.zeros(len(a), bool)
     for band in range(BANDS):
         common |= keys[a, band] == keys[b, band]
@@ -201,18 +226,33 @@ def near_duplicates(rows: DataFrame, key: str, text: str, similarity: float = SI
     met = bands.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     # A second key makes both sides of these joins be dealt anew, so a key with very many rows can be split.
     met = met.select(F.col("band").alias("met"), F.xxhash64("band").alias("again"), "first")
-    edges = bands.join(met, (F.col("band") == F.col("met")) & (F.xxhash64("band") == F.col("again"))).where("id > first").select("id", "first").distinct()
-    clusters = connected_components(edges, src="id", dst="first").withColumnRenamed("component", "label")
-    sizes = clusters.groupBy("label").agg(F.ceil(F.count("node") / BLOCK).cast("int").alias("blocks"))
-    sizes = sizes.select(F.col("label").alias("cluster"), F.xxhash64("label").alias("again"), "blocks")
-    members = clusters.join(sizes, (F.col("label") == F.col("cluster")) & (F.xxhash64("label") == F.col("again"))).join(
-        sets.select(F.col("id").alias("node"), "copies"), "node")
-    members = members.select(F.col("node").alias("member"), "copies", "cluster", "blocks", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"))
-    others = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    met_texts = texts.join(members, F.col("id") == F.col("member")).select("id", "text", "copies", "cluster", "block", others)
-    task = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
-    tasks = met_texts.select(task.alias("task"), "id", "copies", "block", "text").repartition("task").sortWithinPartitions("task")
-    judged = stored(tasks.mapInArrow(_judge_groups(similarity), "id long, root long, links long"), "near_links")
+    # Each text is tied to the first of its bands' leaders, and that one to the others: one link a text, or few more.
+    led = bands.join(met, (F.col("band") == F.col("met")) & (F.xxhash64("band") == F.col("again"))).where("id > first")
+    led = led.groupBy("id").agg(F.min("first").alias("least"), F.collect_set("first").alias("leaders"))
+    edges = led.select("least", F.explode(F.array_append("leaders", F.col("id"))).alias("other")).where("least <> other").distinct()
+    clusters = connected_components(edges, src="other", dst="least").withColumnRenamed("component", "cluster")
+    members = texts.join(clusters, F.col("id") == F.col("node")).join(sets.select(F.col("id").alias("node"), "copies"), "node")
+    members = stored(members.select("id", "text", "copies", "cluster"), "near_members")
+    centre = members.where("id = cluster").select(F.col("id").alias("centre"), F.xxhash64("id").alias("again"), F.col("text").alias("first_text"))
+    close = F.arrow_udf(overlap, "double")("text", "first_text") >= (1 + similarity) / 2
+    placed = members.join(centre, (F.col("cluster") == F.col("centre")) & (F.xxhash64("cluster") == F.col("again")))
+    placed = stored(placed.select("id", "copies", "cluster", close.alias("core")), "near_cores")
+    sizes = placed.groupBy("cluster").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("core")) / BLOCK).cast("int").alias("asking_blocks"),
+        F.sum(F.when(F.col("core"), F.col("copies")).otherwise(0)).alias("core_copies"))
+    sizes = sizes.select(F.col("cluster").alias("sized"), F.xxhash64("cluster").alias("again"), "blocks", "asking_blocks", "core_copies")
+    placed = placed.join(sizes, (F.col("cluster") == F.col("sized")) & (F.xxhash64("cluster") == F.col("again"))).drop("sized", "again")
+    # The core's links: all its texts with each other.
+    core = placed.where("core").select("id", F.col("cluster").alias("root"), (F.col("core_copies") - F.col("copies")).alias("links"))
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    met_by = F.transform(numbers("asking_blocks"), lambda i: F.struct(i.alias("i"), own("blocks").alias("j"), F.lit(False).alias("asking")))
+    asks = F.transform(numbers("blocks"), lambda j: F.struct(own("asking_blocks").alias("i"), j.alias("j"), F.lit(True).alias("asking")))
+    dealt = placed.where("asking_blocks > 0").select("id", "cluster", "core", "copies", F.inline(F.when(F.col("core"), met_by).otherwise(F.concat(met_by, asks))))
+    dealt = dealt.select(F.xxhash64("cluster", "i", "j").alias("task"), F.col("id").alias("member"), "copies", "core", "asking")
+    tasks = members.select("id", "text").join(dealt, F.col("id") == F.col("member")).select("task", "id", "copies", "core", "asking", "text")
+    tasks = tasks.repartition("task").sortWithinPartitions("task")
+    judged = stored(core.unionByName(tasks.mapInArrow(_judge_groups(similarity), "id long, root long, links long")), "near_links")
     classes = connected_components(judged.where("id <> root"), src="id", dst="root")
     links = judged.groupBy("id").agg(F.sum("links").alias("links"))
     known = sets.join(links, "id", "left").join(classes, F.col("id") == F.col("node"), "left").select(

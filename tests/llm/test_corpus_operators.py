@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tablescope.llm import byte_bpe, hash_forest, language_id, suffix_tree
+from tablescope.llm import near_duplicates as near_duplicates_module
 from tablescope.llm.bounded_ring import assign_shards, place_cells
 from tablescope.llm.byte_bpe import Codec, Tokenizer, parse_ranks, standard_ranks
 from tablescope.llm.hash_forest import nearest_neighbours
@@ -23,6 +24,7 @@ from tablescope.llm.source_mixing import plan_mix, share_out, take, word_count
 from tablescope.llm.spot_signatures import fingerprint, likeness
 from tablescope.llm.suffix_tree import score_texts
 from tablescope.llm.url_filter import judge_urls
+from tablescope.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, host string"
 ENGLISH = "the cat and the dog sat on a mat in the house with an old friend of the family and it was late".split()
@@ -76,6 +78,34 @@ def test_near_duplicates_count_all_links_of_a_group_in_several_blocks(spark):
     assert {r.class_id for r in got} == {0} and {r.links for r in got} == {299}
 
 
+def test_a_group_with_close_and_distant_copies_keeps_all_links(spark, monkeypatch):
+    """Made-up copies with up to six changed words, judged in many small blocks, against all pairs."""
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", 16)
+    pick = random.Random(4)
+    words = [f"w{i}" for i in range(300)]
+    rows = []
+    for i in range(150):
+        text = list(words)
+        for k in pick.sample(range(300), pick.choice([1, 2, 4, 6])):
+            text[k] = f"x{pick.randrange(50)}"
+        rows.append((i, " ".join(text)))
+    got = {r.doc_id: r for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()}
+    want = jaccard_links(rows)
+    assert {k: r.links for k, r in got.items()} == want and len(set(want.values())) > 3
+
+
+@pytest.mark.parametrize("size", [1000, 4000])
+def test_close_copies_are_not_compared_with_each_other(spark, monkeypatch, size):
+    judged = []
+    monkeypatch.setattr(near_duplicates_module, "stored", lambda df, job: judged.append((job, out := stored(df, job))) or out)
+    words = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(words[: i % 200] + [f"x{i}"] + words[i % 200 + 1 :])) for i in range(1, size)] + [(0, " ".join(words))]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    assert got.agg(F.min("links"), F.max("links"), F.max("class_id")).first() == (size - 1, size - 1, 0)
+    # One line for each text from its core, and none from a comparison.
+    assert dict(judged)["near_links"].count() == size
+
+
 def test_tokens_equal_the_public_tokenizer_and_decode_to_the_text(spark, docs, none):
     with open(standard_ranks(), "rb") as f:
         ranks = parse_ranks(f.read())
