@@ -32,12 +32,10 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the document with the smallest id of each class of near-duplicates.
-
-    Documents without id stay, and rows that share an id stay or go together.
-    """
-    others = near_duplicates(docs, "doc_id", "text").where("doc_id <> class_id")
-    return docs.join(others.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the first document of each class of near-duplicates; repeated and missing ids make no difference."""
+    rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    others = near_duplicates(rows, "_row", "text").where("_row <> class_id")
+    return rows.join(others.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
