@@ -271,3 +271,12 @@ def test_pipeline_runs_on_odd_documents(spark, docs, none, tmp_path):
     for _, stage in pipeline.STAGES:
         kept = stage(spark, kept, "")
     assert kept.count() == 0
+
+
+def test_pipeline_keeps_one_of_repeated_and_nameless_copies(spark, tmp_path):
+    pipeline = pytest.importorskip("corpus_pipeline")
+    text = sentence(ENGLISH, 80, 1)
+    rows = spark.createDataFrame([(7, text), (7, text), (None, text), (None, text + " end"), (3, "other words here"), (None, None)], "doc_id long, text string")
+    rows = rows.selectExpr("doc_id", "text", "'en' AS lang", "'s' AS source")
+    kept = pipeline.keep_one_of_each_class(spark, rows, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text or "") for r in kept) == [(0, ""), (3, "other words here"), (7, text)]
