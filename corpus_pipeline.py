@@ -32,9 +32,15 @@ def keep_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keeps the first document of each class of near-duplicates; repeated and missing ids make no difference."""
+    """Keeps one document of each class of near-duplicates: the one with the smallest id, then the first.
+
+    Rows are numbered, so repeated and missing ids make no difference.
+    """
     rows = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    others = near_duplicates(rows, "_row", "text").where("_row <> class_id")
+    members = stored(near_duplicates(rows, "_row", "text").join(rows.select("_row", "doc_id"), "_row"), "near_classes")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
+    shared = members.groupBy("class_id").agg(first, F.count("*").alias("n")).where("n > 1")
+    others = members.join(shared, "class_id").where(F.col("_row") != F.col("first._row"))
     return rows.join(others.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
