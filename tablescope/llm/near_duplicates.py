@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 ROWS, BANDS = 6, 28  # a pair at the threshold shares no band with a probability of 0.0002
 STEP = 24  # MinHash values compared before a pair is judged again
 TOLERANCE = 1e-6  # probability of reaching the threshold below which a pair is dropped
-BLOCK = 1024  # texts outside a core that meet as many texts of their cluster in one task
+BLOCK = 512  # texts outside a core that meet as many texts of their cluster in one task
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -150,7 +150,7 @@ def _judge(rows: pa.Table, similarity: float) -> pa.RecordBatch:
     rows = rows.combine_chunks()
     ids, copies = (rows.column(c).to_numpy() for c in ("id", "copies"))
     asking, core = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("asking", "core"))
-    parts = [shingle_sets(data, offsets) for _, _, data, offsets in text_chunks(rows.column("text"), 1 << 22)]
+    parts = [shingle_sets(data, offsets) for _, _, data, offsets in text_chunks(rows.column("text"))]
     shingles = np.concatenate([x for x, _ in parts])
     starts = np.append(0, np.cumsum(np.concatenate([np.diff(x) for _, x in parts])))
     mins = min_hashes(shingles, starts)
