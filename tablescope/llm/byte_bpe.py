@@ -176,7 +176,7 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, data.splitlines())}
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _codec(data: bytes) -> Codec:
     return Codec(parse_ranks(data))
 

@@ -75,7 +75,7 @@ class LanguageModel:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _model(languages: tuple[str, ...], parts: tuple[bytes, bytes, bytes]) -> LanguageModel:
     return LanguageModel(list(languages), *(np.frombuffer(x, np.int64) for x in parts))
 

@@ -33,7 +33,7 @@ SIMILARITY = 0.8
 ROWS, BANDS = 6, 28  # a pair at the threshold shares no band with a probability of 0.0002
 STEP = 24  # MinHash values compared before a pair is judged again
 TOLERANCE = 1e-6  # probability of reaching the threshold below which a pair is dropped
-BLOCK = 512  # texts outside a core that meet as many texts of their cluster in one task
+BLOCK = 256  # texts outside a core that meet as many texts of their cluster in one task
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
