@@ -31,8 +31,10 @@ SHORT = 2  # bytes of the longest context whose grams fit into one task, whateve
 GROUP = 1 << 11  # grams that are given their costs together, about
 #: Tokens and grams this frequent are sent to all executors: at most as many as the inverse.
 FREQUENT = 2.0**-23
-DIVERGENCE = 40.0  # what a state must save against its suffix over the corpus, in nats
-SMOOTHING = 50.0  # bytes' worth of the suffix's distribution in each state's own
+DIVERGENCE = 4.0  # what a state must save against its suffix over the corpus, in nats
+#: The suffix's distribution counts in a state's own as so many bytes for each different byte that followed
+#: the state.  So a state with few or ever new followers, as in small corpora, relies on its suffix more.
+SMOOTHING = 2.0
 _END = 10
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -106,7 +108,8 @@ def gram_costs(grams: np.ndarray, n: np.ndarray, orders: range, below: tuple[np.
         count = np.bincount(at, n, len(keys))
         contexts, parent = np.unique(keys >> np.uint64(8), return_inverse=True)
         shorter = below[1][np.searchsorted(below[0], low_bytes(keys, order))]
-        p = (count + SMOOTHING * shorter) / (np.bincount(parent, count, len(contexts)) + SMOOTHING)[parent]
+        lent = np.maximum(SMOOTHING * np.bincount(parent, count > 0, len(contexts)), 1)
+        p = (count + lent[parent] * shorter) / (np.bincount(parent, count, len(contexts)) + lent)[parent]
         own = np.bincount(parent, count * np.log(p / shorter), len(contexts)) >= DIVERGENCE
         levels.append((order, at, p, contexts, parent, own))
         below = keys, p

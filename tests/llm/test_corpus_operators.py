@@ -203,17 +203,31 @@ def test_the_longest_url_rule_wins(spark, none):
     assert judge_urls(none, "text", rules).count() == 0
 
 
-def test_nearest_neighbours_match_brute_force(spark):
+def test_nearest_neighbours_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(hash_forest, "RECALL", 2.0)  # never reached, so queries go up to the root
     points = np.random.default_rng(1).standard_normal((300, 8)).round(3)
     points[5] = points[7] = points[9]
     odd = [(300, None), (301, [0.0] * 8), (302, [float("nan")] * 8), (303, [None] * 8), (None, [1.0] * 8)]
     rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)] + odd, "vec_id long, v array<double>")
-    found = nearest_neighbours(rows, "vec_id", "v", F.col("vec_id") % 5 == 0, k=4, breadth=40.0).collect()
+    found = nearest_neighbours(rows, "vec_id", "v", F.col("vec_id") % 5 == 0, k=4).collect()
     for q in range(0, 300, 5):
         distance = np.sqrt(((points - points[q]) ** 2).sum(1))
         distance[q] = np.inf
         assert [r.vec_id for r in sorted((r for r in found if r.query_id == q), key=lambda r: r.rank)] == np.lexsort((np.arange(300), distance))[:4].tolist()
     assert nearest_neighbours(rows.where("vec_id >= 300"), "vec_id", "v", F.lit(True)).count() == 0
+    assert nearest_neighbours(rows, "vec_id", "v", F.lit(False)).count() == 0
+
+
+def test_queries_in_clusters_compare_few_vectors(spark, monkeypatch):
+    random_numbers = np.random.default_rng(3)
+    points = random_numbers.standard_normal((50, 16))[np.arange(4000) % 50] + 0.05 * random_numbers.standard_normal((4000, 16))
+    rows = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, v array<double>")
+    measured, enough = [], hash_forest._enough
+    monkeypatch.setattr(hash_forest, "_enough", lambda *given: measured.append(enough(*given)) or measured[-1])
+    found = {(r.query_id, r.vec_id) for r in nearest_neighbours(rows, "vec_id", "v", F.col("vec_id") % 40 == 0).collect()}
+    near = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(((points - points[q]) ** 2).sum(1))[1:11]}
+    assert len(found & near) >= 0.9 * len(near)
+    assert measured[0] < 0.05 * 4000 * hash_forest.TREES
 
 
 def test_neighbours_are_found_beyond_the_stretch_of_a_task(spark, monkeypatch):
