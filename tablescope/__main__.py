@@ -22,21 +22,21 @@ from tablescope.sources import csv_files
 
 def jobs() -> dict:
     from tablescope.plans import (
-        analysis_run, approx, consistency, feed, history, imputer, master, network, organisations, periods, profiling, quality, search, trials, views,
+        analysis_run, approx, condition_sets, consistency, feed, history, imputer, master, network, organisations, periods, profiling, quality, search, trials, views,
     )
     from tablescope.sources import lines, registry
     from tablescope.streaming import feed_stream, ingest
 
     found = {}
     for module in (trials, profiling, history, feed, quality, approx, network, imputer, analysis_run, master, views, lines,
-                   organisations, periods, consistency, search, feed_stream, ingest):
+                   organisations, periods, condition_sets, consistency, search, feed_stream, ingest):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
                 code = getattr(fn, "__code__", None)
                 if code is not None and code.co_varnames[: code.co_argcount][:2] == ("spark", "base"):
                     found[name] = fn
-    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_trials", "register_views"):
+    for helper in ("read_feed_stream", "read_manifest_stream", "all_records", "exported_trials", "register_views", "studied_conditions"):
         found.pop(helper, None)
     found["load_registry_export"] = registry.load_registry_export
     return found

@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from tablescope.operators.components import connected_components
 from tablescope.sources.tables import trial_exports
+from tablescope.storage import stored
+
+FOLLOWED = 0.85  # chance that a walk through the network goes on to a partner instead of starting anew
+SETTLED = 1e-4  # total change of all shares at which they count as final
 
 
 def organisation_links(exports: DataFrame) -> DataFrame:
@@ -34,8 +38,41 @@ def sponsor_collaboration_components(spark: SparkSession, base: str) -> DataFram
     """Each organisation with its network (smallest member name) and the network's size."""
     exports = trial_exports(spark, base).select("sponsor", "collaborators")
     comp = connected_components(organisation_links(exports), organisations(exports))
-    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
-    return comp.join(sizes, "component").select(F.col("node").alias("organisation"), "component", "component_size")
+    # The second key has both sides dealt anew, so that the rows of a giant network can be split.
+    again = F.xxhash64("component").alias("again")
+    sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")).select("*", again)
+    return comp.select("*", again).join(sizes, ["component", "again"]).select(F.col("node").alias("organisation"), "component", "component_size")
+
+
+def influence(links: DataFrame) -> DataFrame:
+    """``node, partners, influence``: each node's share of a long random walk along undirected ``(src, dst)`` links.
+
+    At each step the walk goes on to one of the node's partners, all alike, or, seldom, starts anew at any node.
+    So a node gains by many partners and by partners with few others.  Links of a node with itself, and nodes
+    without partners, don't count.  All shares add up to 1.
+    """
+    links = links.where("src <> dst")
+    both = stored(links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "partners")
+    degrees = stored(both.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("partners")), "influence")
+    nodes, ends = degrees.agg(F.count("*"), F.coalesce(F.sum("partners"), F.lit(0))).first()
+    anew = (1 - FOLLOWED) / max(nodes, 1)
+    shares = degrees.withColumn("influence", anew + FOLLOWED * F.col("partners") / max(ends, 1))
+    moved = float(nodes > 0)
+    while moved > SETTLED:
+        passed = shares.select(F.col("node").alias("src"), (F.col("influence") / F.col("partners")).alias("passed"))
+        heard = both.join(passed, "src").select(F.col("dst").alias("node"), F.lit(None).cast("long").alias("partners"), F.lit(None).cast("double").alias("old"), "passed")
+        own = shares.select("node", "partners", F.col("influence").alias("old"), F.lit(0.0).alias("passed"))
+        step = own.unionByName(heard).groupBy("node").agg(F.max("partners").alias("partners"), F.max("old").alias("old"), F.sum("passed").alias("passed"))
+        step = stored(step.select("node", "partners", "old", (anew + FOLLOWED * F.col("passed")).alias("influence")), "influence")
+        moved = step.agg(F.sum(F.abs(F.col("influence") - F.col("old")))).first()[0]
+        shares = step.drop("old")
+    return shares
+
+
+def sponsor_influence(spark: SparkSession, base: str) -> DataFrame:
+    """How central each organisation is among those that run trials together, and its number of partners."""
+    links = organisation_links(trial_exports(spark, base).select("sponsor", "collaborators"))
+    return influence(links).withColumnRenamed("node", "organisation")
 
 
 # --- reference SQL (DuckDB) -------------------------------------------------------------
