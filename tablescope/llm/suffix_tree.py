@@ -1,6 +1,6 @@
 """Language-model scores of texts by a probabilistic suffix tree.
 
-The tree's states are byte contexts of up to six bytes.  A context becomes a state only if what
+The tree's states are byte contexts of up to five bytes.  A context becomes a state only if what
 follows it differs enough from what follows its own suffix.  Each state's next-byte distribution is
 smoothed with that of its suffix, and a byte is scored by the longest state that its past ends with.
 A gram is a byte with the context before it.  All grams of the texts get their cost in a table, which is
@@ -26,7 +26,7 @@ from tablescope.llm.byte_arrays import (
 from tablescope.sources.tables import table_path
 from tablescope.storage import stored
 
-ORDER = 6  # bytes of the longest context
+ORDER = 5  # bytes of the longest context
 SHORT = 2  # bytes of the longest context whose grams fit into one task, whatever the texts
 GROUP = 1 << 11  # grams that are given their costs together, about
 #: Tokens and grams this frequent are sent to all executors: at most as many as the inverse.
@@ -34,7 +34,7 @@ FREQUENT = 2.0**-23
 DIVERGENCE = 0.5  # what a state must save against its suffix over the corpus, in nats
 #: The suffix's distribution counts in a state's own as so many bytes for each different byte that followed
 #: the state.  So a state with few or ever new followers, as in small corpora, relies on its suffix more.
-SMOOTHING = 8.0
+SMOOTHING = 4.0
 _END = 10
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
