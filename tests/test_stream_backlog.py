@@ -13,6 +13,7 @@ from tests.oracle import assert_same
 FEED_JOBS = [
     (feed_stream.stream_updates_per_day, feed_stream.STREAM_UPDATES_PER_DAY_SQL),
     (feed_stream.stream_current_trials, feed_stream.STREAM_CURRENT_TRIALS_SQL),
+    (feed_stream.stream_diabetes_by_year, feed_stream.STREAM_DIABETES_BY_YEAR_SQL),
     (feed_stream.silent_trials_stream, feed_stream.SILENT_TRIALS_STREAM_SQL),
 ]
 
