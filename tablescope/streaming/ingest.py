@@ -20,15 +20,12 @@ from pyspark.sql import functions as F
 from tablescope.sources import registry
 from tablescope.sources.tables import EXPORT_FIELDS, registry_lines, table_path
 from tablescope.storage import new_run_dir, stored
-from tablescope.streaming.feed_stream import stream_source_path
+from tablescope.streaming.feed_stream import read_table_stream
 
 
-def read_manifest_stream(spark: SparkSession, base: str, files_per_batch: int = 1) -> DataFrame:
+def read_manifest_stream(spark: SparkSession, base: str, files_per_batch: int | None = 1) -> DataFrame:
     """The export manifest as a stream of new files."""
-    schema = spark.read.parquet(table_path(base, "export_files")).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(
-        stream_source_path(base, "export_files")
-    )
+    return read_table_stream(spark, base, "export_files", files_per_batch)
 
 
 def run_ingest(spark: SparkSession, manifest: DataFrame, read_lines: Callable[[], DataFrame], out_dir: str):
@@ -75,10 +72,10 @@ def ingested_records(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_export_ingest(spark: SparkSession, base: str, state_dir: str | None = None) -> DataFrame:
-    """Records of the text-landed export files, ingested file by file as a stream.
+    """Records of the text-landed export files, ingested as a stream.
 
     With ``state_dir``, a later call with the same folder goes on where this one stopped.
     """
     out_dir = state_dir or new_run_dir(spark, "stream_export_ingest")
-    run_ingest(spark, read_manifest_stream(spark, base), lambda: registry_lines(spark, base), out_dir)
+    run_ingest(spark, read_manifest_stream(spark, base, files_per_batch=None), lambda: registry_lines(spark, base), out_dir)
     return ingested_records(spark, out_dir)

@@ -6,8 +6,8 @@ import os
 
 import pytest
 
-from tablescope.sources.tables import trial_updates
-from tablescope.streaming import feed_stream
+from tablescope.sources.tables import export_files, registry_lines, trial_updates
+from tablescope.streaming import feed_stream, ingest
 from tests.oracle import assert_same
 
 FEED_JOBS = [
@@ -29,3 +29,12 @@ def test_feed_backlog_is_one_batch(spark, sf001, tmp_path, job, sql):
     before = trial_updates(spark, str(tmp_path)).inputFiles()
     assert_same(job(spark, str(tmp_path), state_dir=state), sf001, sql)
     assert len(before) == 4 and _batches(state) == 1
+
+
+def test_manifest_backlog_is_one_batch(spark, sf01, tmp_path):
+    export_files(spark, sf01).repartition(4).write.parquet(str(tmp_path / "export_files.parquet"))
+    registry_lines(spark, sf01).write.parquet(str(tmp_path / "registry_lines.parquet"))
+    state = str(tmp_path / "state")
+    found = ingest.stream_export_ingest(spark, str(tmp_path), state_dir=state)
+    assert found.count() == ingest.stream_export_ingest(spark, sf01).count() > 0
+    assert _batches(state) == 1
