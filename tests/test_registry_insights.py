@@ -10,6 +10,7 @@ import unicodedata
 from collections import Counter, defaultdict
 from datetime import date, datetime
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,3 +121,32 @@ def test_drift_and_dependencies_of_small_tables(spark):
     assert got == {(3, 2, 0.5, 1), (1, 3, 1.0, 2)}
     found = {(r.determinant, r.dependent): (r.shared_rows, r.violations) for r in consistency.dependencies(rows, ["a", "b"]).collect()}
     assert found == {("a", "b"): (3, 1), ("b", "a"): (4, 1)}
+
+
+def test_pairs_of_values_that_meet_once_are_not_passed_on():
+    rows = pa.record_batch({"a": pa.array([0] * 5, pa.int32()), "value": [7, 7, 7, 8, 9], "rest": [[5, 1], [5, 2], [6, 3], [5, 4], [5, 5]]})
+    parts = [rows.slice(0, 2), rows.slice(2)]  # a group may go on in the next batch
+    found = pa.Table.from_batches(list(consistency._repeats_of_groups(iter(parts)))).to_pylist()
+    assert [(r["a"], r["b"], r["value"], r["repeats"]) for r in found if r["value"] is not None] == [(1, 0, 5, 1)]
+    sums = Counter()
+    for r in found:
+        if r["value"] is None:
+            sums[r["a"], r["b"]] += r["repeats"]
+    assert sums == {(0, 0): 2, (0, 1): 1, (0, 2): 0}
+
+
+@pytest.mark.parametrize("many", [0, 3])
+def test_dependencies_do_not_depend_on_how_fields_are_counted(spark, monkeypatch, many):
+    monkeypatch.setattr(consistency, "MANY_VALUES", many)
+    draw = random.Random(3)
+    rows = [tuple(draw.choice([None, "", *"abcdefgh"[:n]]) for n in (1, 4, 8)) for _ in range(60)]
+    found = consistency.dependencies(spark.createDataFrame(rows, "x string, y string, z string"), ["x", "y", "z"]).collect()
+    want = {}
+    for a, b in [(a, b) for a in range(3) for b in range(3) if a != b]:
+        groups = defaultdict(Counter)
+        for row in rows:
+            if row[a]:
+                groups[row[a]][row[b]] += 1
+        shared = [g for g in groups.values() if g.total() > 1]
+        want["xyz"[a], "xyz"[b]] = sum(g.total() for g in shared), sum(g.total() - max(g.values()) for g in shared)
+    assert {(r.determinant, r.dependent): (r.shared_rows, r.violations) for r in found} == want
