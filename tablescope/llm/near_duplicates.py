@@ -128,21 +128,34 @@ def similar_pairs(shingles: np.ndarray, starts: np.ndarray, a: np.ndarray, b: np
     return out
 
 
-def overlap(texts: pa.Array, others: pa.Array) -> pa.Array:
-    """The similarity of each text to the other one beside it; 0 if both have no words."""
-    parts = [np.zeros(0)]
-    for first, last, data, offsets in text_chunks(texts):
-        sets, sizes = [], []
-        for _, _, part, at in [(0, 0, data, offsets), *text_chunks(others.slice(first, last - first), 1 << 62)]:
-            shingles, starts = shingle_sets(part, at)
-            sets.append((shingles, np.repeat(np.arange(last - first), np.diff(starts))))
-            sizes.append(np.diff(starts))
-        shingle, owner = (np.concatenate(x) for x in zip(*sets))
-        order = np.lexsort((shingle, owner))
-        shingle, owner = shingle[order], owner[order]
-        both = np.bincount(owner[1:][(shingle[1:] == shingle[:-1]) & (owner[1:] == owner[:-1])], minlength=last - first)
-        parts.append(both / np.maximum(sizes[0] + sizes[1] - both, 1))
-    return pa.array(np.concatenate(parts))
+def _mark_cores(similarity: float):
+    """Says whether each text is close enough to the first one of its cluster for the core.
+
+    Rows come sorted by block, and each block begins with a row that ``leads``: that first text, which is not
+    returned.  So a batch holds each text once, not beside a copy of the first one.  If the first text's id
+    repeats, so does each row, as in a join with it.
+    """
+
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, block, times = np.zeros(0, np.uint64), None, 0
+        for batch in batches:
+            blocks = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "block"))))
+            leads = batch.column("leads").to_numpy(zero_copy_only=False)
+            core, repeat = np.zeros(len(leads), bool), np.zeros(len(leads), np.int64)
+            for low, high, data, offsets in text_chunks(batch.column("text")):
+                shingles, starts = shingle_sets(data, offsets)
+                for i in range(low, high):
+                    own = shingles[starts[i - low] : starts[i - low + 1]]
+                    if leads[i]:
+                        first, block, times = own.copy(), blocks[i], times + 1 if blocks[i] == block else 1
+                    else:
+                        repeat[i] = times
+                    both = len(np.intersect1d(own, first, assume_unique=True))
+                    core[i] = both / max(len(own) + len(first) - both, 1) >= (1 + similarity) / 2
+            kept = batch.select(["id", "copies", "cluster", "blocks"]).append_column("core", pa.array(core))
+            yield kept.take(pa.array(np.repeat(np.arange(len(leads)), repeat)))
+
+    return mark
 
 
 def _judge(rows: pa.Table, similarity: float) -> pa.RecordBatch:
@@ -231,21 +244,25 @@ def near_duplicates(rows: DataFrame, key: str, text: str, similarity: float = SI
     led = led.groupBy("id").agg(F.min("first").alias("least"), F.collect_set("first").alias("leaders"))
     edges = led.select("least", F.explode(F.array_append("leaders", F.col("id"))).alias("other")).where("least <> other").distinct()
     clusters = connected_components(edges, src="other", dst="least").withColumnRenamed("component", "cluster")
+    sizes = clusters.groupBy(F.col("cluster").alias("sized")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = sizes.withColumn("again", F.xxhash64("sized"))
+    clusters = clusters.join(sizes, (F.col("cluster") == F.col("sized")) & (F.xxhash64("cluster") == F.col("again"))).drop("sized", "again")
     members = texts.join(clusters, F.col("id") == F.col("node")).join(sets.select(F.col("id").alias("node"), "copies"), "node")
-    members = stored(members.select("id", "text", "copies", "cluster"), "near_members")
-    centre = members.where("id = cluster").select(F.col("id").alias("centre"), F.xxhash64("id").alias("again"), F.col("text").alias("first_text"))
-    close = F.arrow_udf(overlap, "double")("text", "first_text") >= (1 + similarity) / 2
-    placed = members.join(centre, (F.col("cluster") == F.col("centre")) & (F.xxhash64("cluster") == F.col("again")))
-    placed = stored(placed.select("id", "copies", "cluster", close.alias("core")), "near_cores")
+    members = stored(members.select("id", "text", "copies", "cluster", "blocks"), "near_members")
+    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    leading = members.where("id = cluster").select("*", F.explode(numbers("blocks")).alias("block"), F.lit(True).alias("leads"))
+    led = members.select("*", own("blocks").alias("block"), F.lit(False).alias("leads")).unionByName(leading)
+    led = led.repartition("cluster", "block").sortWithinPartitions("cluster", "block", F.desc("leads"))
+    placed = led.mapInArrow(_mark_cores(similarity), "id long, copies long, cluster long, blocks int, core boolean")
+    placed = stored(placed, "near_cores")
     sizes = placed.groupBy("cluster").agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"), F.ceil(F.count_if(~F.col("core")) / BLOCK).cast("int").alias("asking_blocks"),
+        F.ceil(F.count_if(~F.col("core")) / BLOCK).cast("int").alias("asking_blocks"),
         F.sum(F.when(F.col("core"), F.col("copies")).otherwise(0)).alias("core_copies"))
-    sizes = sizes.select(F.col("cluster").alias("sized"), F.xxhash64("cluster").alias("again"), "blocks", "asking_blocks", "core_copies")
+    sizes = sizes.select(F.col("cluster").alias("sized"), F.xxhash64("cluster").alias("again"), "asking_blocks", "core_copies")
     placed = placed.join(sizes, (F.col("cluster") == F.col("sized")) & (F.xxhash64("cluster") == F.col("again"))).drop("sized", "again")
     # The core's links: all its texts with each other.
     core = placed.where("core").select("id", F.col("cluster").alias("root"), (F.col("core_copies") - F.col("copies")).alias("links"))
-    numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
-    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
     met_by = F.transform(numbers("asking_blocks"), lambda i: F.struct(i.alias("i"), own("blocks").alias("j"), F.lit(False).alias("asking")))
     asks = F.transform(numbers("blocks"), lambda j: F.struct(own("asking_blocks").alias("i"), j.alias("j"), F.lit(True).alias("asking")))
     dealt = placed.where("asking_blocks > 0").select("id", "cluster", "core", "copies", F.inline(F.when(F.col("core"), met_by).otherwise(F.concat(met_by, asks))))

@@ -106,6 +106,17 @@ def test_close_copies_are_not_compared_with_each_other(spark, monkeypatch, size)
     assert dict(judged)["near_links"].count() == size
 
 
+def test_texts_are_not_joined_to_the_first_text_of_their_cluster(spark, monkeypatch):
+    """A batch with a copy of the first text beside each text takes twice the memory."""
+    plans = {}
+    monkeypatch.setattr(near_duplicates_module, "stored", lambda df, job: plans.update({job: df._jdf.queryExecution().optimizedPlan().toString()}) or stored(df, job))
+    words = [f"w{i}" for i in range(100)]
+    rows = [(i, " ".join(words[:i] + ["x"] + words[i + 1 :])) for i in range(3)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").collect()
+    assert {(r.class_id, r.links) for r in got} == {(0, 2)}
+    assert "Join" not in plans["near_cores"]
+
+
 def test_tokens_equal_the_public_tokenizer_and_decode_to_the_text(spark, docs, none):
     with open(standard_ranks(), "rb") as f:
         ranks = parse_ranks(f.read())
