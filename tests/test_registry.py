@@ -182,3 +182,29 @@ def test_lines_keep_their_order_when_a_file_is_read_in_parts(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert len({r.line_no for r in got}) == len(got)
     assert [r.line for r in sorted(got, key=lambda r: r.line_no)] == lines and min(r.line_no for r in got) == 1
+
+
+def test_quotes_that_span_parts_of_a_file_are_followed(spark, tmp_path):
+    from tablescope.sources import csv_files
+
+    # Made-up lines: random mixes of quotes, commas and letters, in files that are read in many parts.
+    rng = random.Random(8)
+    header = ",".join(EXPORT_HEADER)
+    files = {}
+    for eid in range(12):
+        lines = [header, *["".join(rng.choice('"",,abc') for _ in range(rng.randrange(12))) for _ in range(40)]]
+        files[f"{eid:02}.csv"] = lines
+        (tmp_path / f"{eid:02}.csv").write_bytes("\n".join(lines).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "67")
+    try:
+        result, names = csv_files.load_csv(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    got = {(r.file[-6:], r.record_no, r.reason) for r in result.quarantine.join(names, "export_id").collect()}
+    want = {(name, no, "unclosed quote at end of file" if fields == "unclosed" else f"{len(fields)} fields")
+            for name, lines in files.items() for no, (_, fields) in enumerate(reference_parse(lines)[1:], start=1)}
+    assert got == want and result.records.count() == 0
+    # Lines stay where they were read: nothing orders or joins them by shuffling.
+    plan = result.records._jdf.queryExecution().optimizedPlan().toString()
+    assert "Window" not in plan
