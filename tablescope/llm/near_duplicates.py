@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tablescope.llm.byte_arrays import mix, text_chunks, word_hashes
 from tablescope.operators.components import connected_components
+from tablescope.operators.sieve import mark_possible
 from tablescope.sources.tables import table_path
 from tablescope.storage import stored
 
@@ -34,6 +35,7 @@ ROWS, BANDS = 6, 28  # a pair at the threshold shares no band with a probability
 STEP = 24  # MinHash values compared before a pair is judged again
 TOLERANCE = 1e-6  # probability of reaching the threshold below which a pair is dropped
 BLOCK = 256  # texts outside a core that meet as many texts of their cluster in one task
+CHUNK = 1 << 18  # bytes of text that a task hashes at a time; its arrays take some 50 times as much
 
 _BYTES = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_BYTES >= 65) & (_BYTES <= 90), _BYTES + 32, _BYTES).astype(np.uint8)
@@ -142,7 +144,7 @@ def _mark_cores(similarity: float):
             blocks = list(zip(*(batch.column(c).to_pylist() for c in ("cluster", "block"))))
             leads = batch.column("leads").to_numpy(zero_copy_only=False)
             core, repeat = np.zeros(len(leads), bool), np.zeros(len(leads), np.int64)
-            for low, high, data, offsets in text_chunks(batch.column("text")):
+            for low, high, data, offsets in text_chunks(batch.column("text"), CHUNK):
                 shingles, starts = shingle_sets(data, offsets)
                 for i in range(low, high):
                     own = shingles[starts[i - low] : starts[i - low + 1]]
@@ -163,7 +165,7 @@ def _judge(rows: pa.Table, similarity: float) -> pa.RecordBatch:
     rows = rows.combine_chunks()
     ids, copies = (rows.column(c).to_numpy() for c in ("id", "copies"))
     asking, core = (rows.column(c).to_numpy(zero_copy_only=False) for c in ("asking", "core"))
-    parts = [shingle_sets(data, offsets) for _, _, data, offsets in text_chunks(rows.column("text"))]
+    parts = [shingle_sets(data, offsets) for _, _, data, offsets in text_chunks(rows.column("text"), CHUNK)]
     shingles = np.concatenate([x for x, _ in parts])
     starts = np.append(0, np.cumsum(np.concatenate([np.diff(x) for _, x in parts])))
     mins = min_hashes(shingles, starts)
@@ -213,7 +215,7 @@ def _judge_groups(similarity: float):
 def _signature(texts: pa.Array) -> pa.Array:
     """A key for each text's set of shingles, null if it is empty, and its band keys."""
     sets, bands = [], []
-    for _, _, data, offsets in text_chunks(texts):
+    for _, _, data, offsets in text_chunks(texts, CHUNK):
         shingles, starts = shingle_sets(data, offsets)
         sums = np.append(np.uint64(0), np.cumsum(shingles))
         some = np.diff(starts) > 0
@@ -247,7 +249,9 @@ def near_duplicates(rows: DataFrame, key: str, text: str, similarity: float = SI
     sizes = clusters.groupBy(F.col("cluster").alias("sized")).agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     sizes = sizes.withColumn("again", F.xxhash64("sized"))
     clusters = clusters.join(sizes, (F.col("cluster") == F.col("sized")) & (F.xxhash64("cluster") == F.col("again"))).drop("sized", "again")
-    members = texts.join(clusters, F.col("id") == F.col("node")).join(sets.select(F.col("id").alias("node"), "copies"), "node")
+    # Only texts of a cluster are shuffled, not all texts.
+    members = mark_possible(texts, "id", clusters.select("node"), "possible").where("possible")
+    members = members.join(clusters, F.col("id") == F.col("node")).join(sets.select(F.col("id").alias("node"), "copies"), "node")
     members = stored(members.select("id", "text", "copies", "cluster", "blocks"), "near_members")
     numbers = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")

@@ -24,6 +24,7 @@ from tablescope.llm.source_mixing import plan_mix, share_out, take, word_count
 from tablescope.llm.spot_signatures import fingerprint, likeness
 from tablescope.llm.suffix_tree import score_texts
 from tablescope.llm.url_filter import judge_urls
+from tablescope.operators.sieve import mark_possible
 from tablescope.storage import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, host string"
@@ -117,6 +118,27 @@ def test_texts_are_not_joined_to_the_first_text_of_their_cluster(spark, monkeypa
     assert "Join" not in plans["near_cores"]
 
 
+def test_only_texts_with_possible_partners_are_joined_to_the_clusters(spark, monkeypatch):
+    """Made-up texts: 300 that share no words, and two that differ from the first in one word."""
+    marked = []
+    monkeypatch.setattr(near_duplicates_module, "mark_possible", lambda *args: marked.append(mark_possible(*args)) or marked[-1])
+    texts = [[f"w{i}x{k}" for k in range(60)] for i in range(300)]
+    texts += [[*texts[0][:-1], "a"], [*texts[0][:-1], "b"]]
+    rows = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.class_id, r.links) for r in near_duplicates(rows, "doc_id", "text").collect()}
+    assert got == {i: (i, 0) for i in range(1, 300)} | {i: (0, 2) for i in (0, 300, 301)}
+    possible = {r.id for r in marked[0].where("possible").collect()}
+    assert {0, 300, 301} <= possible and len(possible) < 10
+
+
+def test_a_mark_misses_no_known_key(spark):
+    rows = spark.range(-5000, 5000).withColumn("id", F.when(F.col("id") != 7, F.col("id")))
+    got = mark_possible(rows, "id", spark.range(-5000, 5000, 10), "found").collect()
+    assert len(got) == 10_000 and all(r.found for r in got if r.id is not None and r.id % 10 == 0)
+    assert sum(r.found for r in got) < 1050
+    assert not any(r.found for r in mark_possible(rows, "id", spark.range(0), "found").collect())
+
+
 def test_tokens_equal_the_public_tokenizer_and_decode_to_the_text(spark, docs, none):
     with open(standard_ranks(), "rb") as f:
         ranks = parse_ranks(f.read())
