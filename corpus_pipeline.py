@@ -14,6 +14,7 @@ from tablescope.llm.byte_bpe import Tokenizer, standard_ranks
 from tablescope.llm.language_id import identify, train
 from tablescope.llm.near_duplicates import near_duplicates
 from tablescope.llm.source_mixing import plan_mix, take, word_count
+from tablescope.operators.sieve import mark_possible
 from tablescope.sources.tables import table_path
 from tablescope.storage import stored
 
@@ -41,7 +42,11 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, base: str) -> D
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first")
     shared = members.groupBy("class_id").agg(first, F.count("*").alias("n")).where("n > 1")
     others = members.join(shared, "class_id").where(F.col("_row") != F.col("first._row"))
-    return rows.join(others.select("_row"), "_row", "left_anti").select(docs.columns)
+    others = stored(others.select("_row"), "near_others")
+    # Most rows are certainly none of the others, and stay without being shuffled.
+    marked = mark_possible(rows, "_row", others, "_possible")
+    unsure = marked.where("_possible").join(others, "_row", "left_anti")
+    return marked.where("NOT _possible").select(docs.columns).unionByName(unsure.select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -28,6 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _ROWS_SIDE_BY_SIDE = 1 << 13  # pieces that merge at once
 _WIDEST = 64  # bytes of a piece that merges side by side with others
 _KNOWN_PIECES = 1 << 17  # pieces a worker remembers before it starts anew
+_CHUNK = 1 << 18  # bytes of text whose pieces are in memory at a time
 _NEVER = np.int64(1) << 60
 
 
@@ -150,7 +151,7 @@ class Codec:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text."""
         parts = []
-        for first, last, _, _ in text_chunks(texts):
+        for first, last, _, _ in text_chunks(texts, _CHUNK):
             pieces = [self.split.findall(text) for text in texts.slice(first, last - first).to_pylist()]
             if len(self.known) > _KNOWN_PIECES:
                 self.known.clear()

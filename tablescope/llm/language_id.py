@@ -23,6 +23,7 @@ from tablescope.sources.tables import table_path
 
 UNKNOWN = "und"
 ORDER = 3  # bytes of the longest context
+CHUNK = 1 << 18  # bytes of text that a task scores at a time; each takes some numbers for every language
 
 
 def _readable(text: Column) -> Column:
@@ -70,7 +71,7 @@ class LanguageModel:
     def text_bits(self, texts: pa.Array) -> np.ndarray:
         """Code length of each whole text, a column for each language."""
         out = np.zeros((len(texts), len(self.languages)))
-        for first, last, data, offsets in text_chunks(texts):
+        for first, last, data, offsets in text_chunks(texts, CHUNK):
             out[first:last] = sums_by_text(self.costs.of(byte_grams(data, offsets, ORDER)), offsets)
         return out
 

@@ -8,8 +8,10 @@ split by further bits, until it holds a document or so.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tablescope.sources.tables import table_path
 from tablescope.storage import stored
@@ -42,6 +44,15 @@ def _whole(table: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(table) if rows <= SENT_WHOLE else table
 
 
+def _table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
+    """A table of the given rows.
+
+    They are sent as Arrow data: for plain Python rows each executor would start further Python workers.
+    """
+    names = StructType.fromDDL(schema).names
+    return spark.createDataFrame(pa.table({c: [r[i] for r in rows] for i, c in enumerate(names)}), schema)
+
+
 def _place(key: str, bits: int) -> Column:
     """The leading bits of the key's hash, as a number from 0."""
     return F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - bits)
@@ -65,7 +76,7 @@ def plan_mix(sizes: DataFrame, key: str, source: str, size: str, weights: list[f
     state = {r.source: [int(t // s) if s else 0, float(t % s) if s else 0.0, 0] for r, s, t in zip(totals, own, targets)}
     schema = f"source {sizes.schema[source].dataType.simpleString()}, rounds int, missing double, below long"
     for level in range(1, LEVELS + 1):
-        left = spark.createDataFrame([(s, *x) for s, x in state.items()], schema)
+        left = _table(spark, [(s, *x) for s, x in state.items()], schema)
         part = rows.join(_whole(left.withColumnRenamed("source", "at"), len(state)), F.col("source").eqNullSafe(F.col("at")))
         if level > 1:
             part = part.where(F.shiftright("place", BITS * (LEVELS - level + 1)) == F.col("below"))
@@ -84,8 +95,8 @@ def plan_mix(sizes: DataFrame, key: str, source: str, size: str, weights: list[f
             x[2] = at["bucket"]
             if level == LEVELS and x[1] > at["size"] / 2:
                 x[2] += 1
-    return spark.createDataFrame(
-        [(r.source, s, t, state[r.source][0], state[r.source][2]) for r, s, t in zip(totals, map(int, own), map(float, targets))],
+    return _table(
+        spark, [(r.source, s, t, state[r.source][0], state[r.source][2]) for r, s, t in zip(totals, map(int, own), map(float, targets))],
         f"source {sizes.schema[source].dataType.simpleString()}, source_size long, target double, rounds int, below long")
 
 

@@ -197,6 +197,13 @@ def test_scores_do_not_depend_on_how_many_grams_all_tasks_hold(docs, monkeypatch
         assert r.score == pytest.approx(want[r.doc_id].score) and r.base_score == pytest.approx(want[r.doc_id].base_score)
 
 
+def test_the_plan_of_a_mix_needs_no_python_workers(spark):
+    rows = spark.createDataFrame([(1, "a", 10), (2, None, 20)], "doc_id long, source string, size long")
+    plan = plan_mix(rows, "doc_id", "source", "size", [5, 2, 1])
+    assert {r.source for r in plan.collect()} == {"a", None}
+    assert "PythonRDD" not in plan._jdf.queryExecution().toRdd().toDebugString()
+
+
 def test_mix_meets_its_targets(spark, none):
     rows = spark.range(6000).select(
         F.col("id").alias("doc_id"), F.when(F.col("id") < 4000, "big").when(F.col("id") < 4100, "small").alias("source"), (F.col("id") % 50).alias("size"))
